@@ -236,8 +236,8 @@ COUNTRY_SCORECARD_SQL = _L + """SELECT country, total_loans, count_of_repaid_loa
   count_of_cancelled_loans,
   CASE WHEN total_loans > 0 THEN count_of_cancelled_loans / total_loans * 100 END AS cancellation_rate
 FROM (SELECT country, CAST(count(loan_status) AS BIGINT) AS total_loans,
-        CAST(count_if(loan_status = 'Fully Repaid') AS BIGINT) AS count_of_repaid_loans,
-        CAST(count_if(loan_status = 'Fully Cancelled') AS BIGINT) AS count_of_cancelled_loans
+        CAST(count(CASE WHEN loan_status = 'Fully Repaid' THEN 1 END) AS BIGINT) AS count_of_repaid_loans,
+        CAST(count(CASE WHEN loan_status = 'Fully Cancelled' THEN 1 END) AS BIGINT) AS count_of_cancelled_loans
       FROM loans GROUP BY country)"""
 
 PRINCIPAL_STATS_SQL = _L + """SELECT region, loan_status, loan_type,
