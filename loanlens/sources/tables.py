@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanlens.operators.statement import clean_statement
 
@@ -18,6 +19,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads an input read in fewer tasks than the cluster has cores.
+
+    A file with a single row group is read by one task; the cleaning that
+    follows is CPU work per value, so such inputs are hash-partitioned over all
+    cores first.  Large inputs already arrive in many splits and pass through
+    unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+
+
 def read_clean(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The raw statement table ``name``, cleaned into typed rows."""
-    return clean_statement(read_table(spark, tables_dir, name))
+    return clean_statement(spread(read_table(spark, tables_dir, name)))

@@ -9,6 +9,7 @@ idempotent and the newest batch folder holds the current result.
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +20,27 @@ BATCH_PREFIX = "batch="
 JSON_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Starts queries inside the block with ``partitions`` shuffle (and state) partitions.
+
+    A streaming aggregate keeps the partition count of its first start in its
+    checkpoint; aggregates over a small key space (statuses, topics) want few
+    state partitions, since every partition costs work in every micro-batch.
+    The session setting is restored afterwards.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
 def start_append(
     stream: DataFrame,
     path: str,
@@ -26,6 +48,7 @@ def start_append(
     fmt: str = "parquet",
     available_now: bool = True,
     query_name: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Starts appending ``stream`` to files at ``path`` (Parquet or JSON)."""
     writer = (
@@ -40,7 +63,8 @@ def start_append(
         writer = writer.queryName(query_name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_partitions(stream.sparkSession, partitions):
+        return writer.start()
 
 
 def start_complete(
@@ -48,6 +72,7 @@ def start_complete(
     path: str,
     checkpoint: str,
     available_now: bool = True,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Starts a complete-mode aggregate whose every micro-batch result is written to
     ``path/batch=<id>``."""
@@ -62,7 +87,8 @@ def start_complete(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with state_partitions(stream.sparkSession, partitions):
+        return writer.start()
 
 
 def latest_complete_result(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -19,6 +19,9 @@ from loanlens.streaming import runs
 INPUT_TOPICS = ["test_read", "test_read2"]
 RELAY_TOPIC = "test_read3"
 
+# State partitions of the per-topic window counts: two topics times the open windows.
+WINDOW_STATE_PARTITIONS = 4
+
 # A double-quoted CSV field, doubled quotes inside; written without nested
 # repetition so long fields do not deepen the regex stack.
 QUOTED_FIELD = '"[^"]*+(?:""[^"]*+)*+"'
@@ -152,7 +155,7 @@ def run_window_counts(spark: SparkSession, source: DataFrame, work_dir: str | No
     """Counts records per topic window in append mode; returns the closed windows."""
     out, ck = _dirs(spark, "topic-windows", work_dir)
     counts = topic_window_counts(of_topics(source, INPUT_TOPICS))
-    runs.run_to_end(runs.start_append(counts, out, ck))
+    runs.run_to_end(runs.start_append(counts, out, ck, partitions=WINDOW_STATE_PARTITIONS))
     return spark.read.schema(TOPIC_WINDOW_SCHEMA).parquet(out)
 
 
@@ -195,7 +198,13 @@ def run_fan_out(spark: SparkSession, source: DataFrame, work_dir: str | None = N
         "relay": (relay_records(source), "parquet", RELAY_SCHEMA),
     }
     started = {
-        name: runs.start_append(df, os.path.join(base, name), os.path.join(base, f"{name}-checkpoint"), fmt=fmt)
+        name: runs.start_append(
+            df,
+            os.path.join(base, name),
+            os.path.join(base, f"{name}-checkpoint"),
+            fmt=fmt,
+            partitions=WINDOW_STATE_PARTITIONS if name == "window_counts" else None,
+        )
         for name, (df, fmt, _) in sinks.items()
     }
     for q in started.values():
