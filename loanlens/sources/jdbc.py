@@ -53,13 +53,14 @@ def _literal(v) -> str:
     return "'" + str(v).replace("'", "''") + "'"
 
 
-def split_predicates(column: str, cut_points: list) -> list[str]:
+def split_predicates(column: str, cut_points: list, quote: str = '"') -> list[str]:
     """Disjoint WHERE clauses covering every row: ranges between cut points, the
-    first open below and also taking NULLs, the last open above."""
-    quoted = f'"{column}"' if not column.startswith('"') else column
+    first open below and also taking NULLs, the last open above.  ``quote``
+    delimits the column name in the database's SQL dialect."""
+    quoted = f"{quote}{column}{quote}"
     if not cut_points:
         return ["1=1"]
-    preds = [f"{quoted} < {_literal(cut_points[0])} OR {quoted} IS NULL"]
+    preds = [f"({quoted} < {_literal(cut_points[0])} OR {quoted} IS NULL)"]
     for a, b in zip(cut_points, cut_points[1:]):
         preds.append(f"{quoted} >= {_literal(a)} AND {quoted} < {_literal(b)}")
     preds.append(f"{quoted} >= {_literal(cut_points[-1])}")
