@@ -18,7 +18,7 @@ from loanlens.operators import keys, reports
 from loanlens.operators.statement import apply_statement_schema, clean_statement, parse_failures
 from loanlens.plans.cleaning_sql import clean_select, column_list, typed_sql
 from loanlens.sinks import layouts
-from loanlens.sources.tables import read_clean, read_table
+from loanlens.sources.tables import read_clean, read_table, spread
 
 HISTORY = "loan_history"
 SNAPSHOT = "loan_snapshot"
@@ -29,7 +29,7 @@ RELOAD_COUNTRIES = ["India", "Nepal"]
 
 def clean_statement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history as typed, trimmed loan rows, one per input row."""
-    return clean_statement(read_table(spark, tables_dir, HISTORY))
+    return clean_statement(spread(read_table(spark, tables_dir, HISTORY)))
 
 
 def apply_statement_schema_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def apply_statement_schema_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def statement_parse_failures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per typed column of the history: values present and values that could not be read."""
-    return parse_failures(read_table(spark, tables_dir, HISTORY))
+    return parse_failures(spread(read_table(spark, tables_dir, HISTORY)))
 
 
 def deduplicate_statement_job(spark: SparkSession, tables_dir: str) -> DataFrame:

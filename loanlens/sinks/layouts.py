@@ -103,6 +103,15 @@ def save_bucketed(
     writer.bucketBy(buckets, bucket_column).sortBy(bucket_column).saveAsTable(table)
 
 
+def create_loan_tables(spark: SparkSession, database: str, history: str = "history_loans", latest: str = "latest_loans") -> None:
+    """Creates a database with empty typed history and latest statement tables (Parquet)."""
+    from loanlens import schema as S
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name in (history, latest):
+        spark.catalog.createTable(f"{database}.{name}", schema=S.CLEAN_STATEMENT, source="parquet")
+
+
 def save_and_register(df: DataFrame, path: str, table: str, mode: str = "errorifexists") -> DataFrame:
     """Saves Parquet at ``path``, declares catalog table ``table`` over it and returns it read by name."""
     spark = df.sparkSession

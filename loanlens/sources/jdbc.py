@@ -89,7 +89,30 @@ def read_split_by(
     return spark.read.jdbc(url, table, predicates=preds, properties=properties or {})
 
 
-def import_table(df: DataFrame, target: str) -> DataFrame:
-    """Saves ``df`` as a new catalog table, failing if it exists, and returns it read back."""
+def import_table(df: DataFrame, target: str, drop_delimiters: bool = False) -> DataFrame:
+    """Saves ``df`` as a new catalog table, failing if it exists, and returns it read back.
+
+    With ``drop_delimiters`` line feeds, carriage returns and \x01 are removed
+    from text values first, so delimited text copies keep one record per line.
+    """
+    if drop_delimiters:
+        from loanlens.operators.columns import drop_delimiters as strip_delimiters
+
+        df = strip_delimiters(df)
     df.write.mode("errorifexists").saveAsTable(target)
     return df.sparkSession.table(target)
+
+
+def import_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    target: str,
+    column: str = "serial_no",
+    num_partitions: int = 5,
+    drop_delimiters: bool = False,
+    properties: dict | None = None,
+) -> DataFrame:
+    """Copies a database table into a new catalog table with parallel range reads on ``column``."""
+    df = read_range_partitioned(spark, url, table, column, num_partitions, properties)
+    return import_table(df, target, drop_delimiters)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loanlens.operators.statement import clean_statement
 
@@ -23,14 +22,16 @@ def spread(df: DataFrame) -> DataFrame:
     """Spreads an input read in fewer tasks than the cluster has cores.
 
     A file with a single row group is read by one task; the cleaning that
-    follows is CPU work per value, so such inputs are hash-partitioned over all
-    cores first.  Large inputs already arrive in many splits and pass through
-    unchanged, without a shuffle.
+    follows is CPU work per value, so such inputs are dealt round-robin over
+    all cores first.  Round-robin needs no columns, so Catalyst still prunes
+    the scan to the columns a query uses, and Spark sorts rows locally before
+    dealing them, so a retried task deals the same rows.  Large inputs already
+    arrive in many splits and pass through unchanged, without a shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+    return df.repartition(cores)
 
 
 def read_clean(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
