@@ -129,11 +129,21 @@ def reload_partitions(base: DataFrame, updates: DataFrame, path: str, column: st
     return layouts.read_partitioned(base.sparkSession, path, base.schema)
 
 
+def reload_table(base: DataFrame, updates: DataFrame, table: str, column: str) -> DataFrame:
+    """Saves ``base`` as catalog table ``table`` partitioned by ``column``, then
+    replaces only the partitions present in ``updates``; returns the table in
+    the column order of ``base``."""
+    layouts.save_partitioned_table(base, table, [column])
+    layouts.reload_table_partitions(updates, table)
+    return base.sparkSession.table(table).select(*[f"`{c}`" for c in base.columns])
+
+
 def country_partitioned_reload_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Snapshot partitioned by country, with India and Nepal reloaded from the history."""
+    """Snapshot kept in a table partitioned by country, with India and Nepal reloaded from the history."""
     snapshot = read_clean(spark, tables_dir, SNAPSHOT)
     updates = read_clean(spark, tables_dir, HISTORY).where(F.col("country").isin(RELOAD_COUNTRIES))
-    return reload_partitions(snapshot, updates, scratch.new_folder(spark, "by-country"), "country")
+    table = f"{scratch.work_database(spark)}.{scratch.new_name('loans_by_country')}"
+    return reload_table(snapshot, updates, table, "country")
 
 
 def region_country_partitioned_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,6 +43,30 @@ def write_partitioned(
     writer.parquet(path)
 
 
+def save_partitioned_table(df: DataFrame, table: str, columns: list[str], mode: str = "errorifexists") -> None:
+    """Saves a catalog table with one partition per value of ``columns`` (NULL its own)."""
+    _rebalanced(df, columns).write.mode(mode).format("parquet").partitionBy(*columns).saveAsTable(table)
+
+
+def reload_table_partitions(df: DataFrame, table: str) -> None:
+    """Overwrites only the partitions of catalog table ``table`` present in ``df``.
+
+    Inserting into a catalog table honours only the session's overwrite mode,
+    so it is switched to dynamic for this insert and restored afterwards; the
+    columns are matched by name and put in the table's order (partition
+    columns last).
+    """
+    spark = df.sparkSession
+    target = spark.table(table).columns
+    key = "spark.sql.sources.partitionOverwriteMode"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.select(*[f"`{c}`" for c in target]).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, old)
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads a partitioned Parquet folder back with the given column order and types.
 

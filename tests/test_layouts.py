@@ -78,3 +78,13 @@ def test_evolved_schema_reads_null_for_old_rows(spark):
     assert out.columns == S.LEDGER.fieldNames() + ["constant"]
     got = {(r["country"], r["constant"]) for r in out.select("country", "constant").distinct().collect()}
     assert got <= {("Denmark", None), ("India", 5)}
+
+
+def test_path_reload_matches_table_reload(spark):
+    folder = tables_dir("odd")
+    base = read_clean(spark, folder, "loan_snapshot")
+    updates = read_clean(spark, folder, "loan_history").where(F.col("country").isin(history.RELOAD_COUNTRIES))
+    by_path = history.reload_partitions(base, updates, scratch.new_folder(spark, "reload-path"), "country")
+    by_table = history.country_partitioned_reload_job(spark, folder)
+    assert by_path.columns == by_table.columns == S.STATEMENT_COLUMNS
+    assert by_path.exceptAll(by_table).count() == 0 and by_table.exceptAll(by_path).count() == 0
