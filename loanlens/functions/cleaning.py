@@ -59,6 +59,25 @@ def typed_value(name: str, c: str | Column | None = None) -> Column:
     return stripped(src)
 
 
+def typed_from_stripped(name: str, c: str | Column | None = None) -> Column:
+    """The cleaned value of ``name`` from text already stripped (and, for dates,
+    already cut at the first space)."""
+    src = _col(name if c is None else c)
+    if name in S.DATE_COLUMNS:
+        return F.when(src.rlike(DATE_PATTERN), F.try_to_date(src, DATE_FORMAT))
+    if name in S.AMOUNT_COLUMNS:
+        return F.when(src.rlike(NUMBER_PATTERN), src.try_cast(T.DoubleType()))
+    if name == S.RATE_COLUMN:
+        return F.when(src.rlike(NUMBER_PATTERN), src.try_cast(T.FloatType()))
+    return src
+
+
+def pre_typed_text(name: str, c: str | Column | None = None) -> Column:
+    """The text ``typed_from_stripped`` reads: stripped, and for dates cut at the first space."""
+    s = stripped(_col(name if c is None else c))
+    return F.substring_index(s, " ", 1) if name in S.DATE_COLUMNS else s
+
+
 def present(c: str | Column) -> Column:
     """True where the value has non-space text."""
     return stripped(c).isNotNull()

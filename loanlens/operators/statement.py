@@ -31,19 +31,28 @@ def clean_statement(raw: DataFrame) -> DataFrame:
     are parsed as plain decimals; dates as month/day/four-digit year.  Unreadable
     values become NULL.  Cleaning cleaned text changes nothing.
     """
-    bound = bind_by_position(raw)
-    return bound.select([C.typed_value(c).alias(c) for c in S.STATEMENT_COLUMNS])
+    return clean_columns(bind_by_position(raw), S.STATEMENT_COLUMNS)
+
+
+def clean_columns(df: DataFrame, names: list[str]) -> DataFrame:
+    """Cleans the statement columns ``names`` of ``df`` in place, other columns untouched.
+
+    The stripped text is computed in one projection and parsed in the next, so
+    each value is trimmed once and the plan stays small (which matters for
+    streams, where every micro-batch is planned anew).
+    """
+    chosen = set(names)
+    text = df.select(
+        [(C.pre_typed_text(c).alias(c) if c in chosen else F.col(f"`{c}`")) for c in df.columns]
+    )
+    return text.select(
+        [(C.typed_from_stripped(c).alias(c) if c in chosen else F.col(f"`{c}`")) for c in df.columns]
+    )
 
 
 def apply_statement_schema(raw: DataFrame) -> DataFrame:
     """Names and types the 33 columns by position, leaving text columns exactly as given."""
-    bound = bind_by_position(raw)
-    return bound.select(
-        [
-            (F.col(c) if c in S.TEXT_COLUMNS else C.typed_value(c)).alias(c)
-            for c in S.STATEMENT_COLUMNS
-        ]
-    )
+    return clean_columns(bind_by_position(raw), S.TYPED_COLUMNS)
 
 
 def type_numbers_only(raw: DataFrame) -> DataFrame:
@@ -52,13 +61,11 @@ def type_numbers_only(raw: DataFrame) -> DataFrame:
     This is the schema-on-read view of dropped files: dates remain text.
     """
     bound = bind_by_position(raw)
-    out = []
-    for c in S.STATEMENT_COLUMNS:
-        if c in S.AMOUNT_COLUMNS or c == S.RATE_COLUMN:
-            out.append(C.typed_value(c).alias(c))
-        else:
-            out.append(F.nullif(F.col(c), F.lit("")).alias(c))
-    return bound.select(out)
+    numbers = [c for c in S.TYPED_COLUMNS if c not in S.DATE_COLUMNS]
+    blanks = bound.select(
+        [(F.col(c) if c in numbers else F.nullif(F.col(c), F.lit("")).alias(c)) for c in S.STATEMENT_COLUMNS]
+    )
+    return clean_columns(blanks, numbers)
 
 
 def _unpivot(row: DataFrame, names: list[str], value_cols: list[list[str]], out_names: list[str]) -> DataFrame:
@@ -79,13 +86,13 @@ def parse_failures(raw: DataFrame) -> DataFrame:
     One row per rate, amount and date column (21 rows), computed in a single
     aggregation pass with map-side partial counts.
     """
-    bound = bind_by_position(raw)
+    text = bind_by_position(raw).select([C.pre_typed_text(c).alias(c) for c in S.TYPED_COLUMNS])
     aggs: list[Column] = []
     for c in S.TYPED_COLUMNS:
-        is_present = C.present(c)
+        is_present = F.col(c).isNotNull()
         aggs.append(F.count_if(is_present).alias(f"{c}__present"))
-        aggs.append(F.count_if(is_present & C.typed_value(c).isNull()).alias(f"{c}__failed"))
-    wide = bound.agg(*aggs)
+        aggs.append(F.count_if(is_present & C.typed_from_stripped(c).isNull()).alias(f"{c}__failed"))
+    wide = text.agg(*aggs)
     return _unpivot(
         wide,
         S.TYPED_COLUMNS,

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanlens import schema as S
 from loanlens import scratch
-from loanlens.functions.cleaning import typed_value
+from loanlens.operators.statement import clean_columns
 from loanlens.streaming import runs
 
 # The topics the loan statements are published on, and the relay target.
@@ -101,10 +101,11 @@ def parse_statement_lines(stream: DataFrame) -> tuple[DataFrame, DataFrame]:
         & (field_count(F.col("value")) == len(S.STATEMENT_COLUMNS))
     )
     flagged = decoded.withColumn("_readable", F.coalesce(readable, F.lit(False)))
-    rows = (
+    rows = clean_columns(
         flagged.where("_readable")
         .select("topic", "offset", fields.alias("f"))
-        .select("topic", "offset", *[typed_value(c, F.col(f"f.{c}")).alias(c) for c in S.STATEMENT_COLUMNS])
+        .select("topic", "offset", *[F.col(f"f.{c}").alias(c) for c in S.STATEMENT_COLUMNS]),
+        S.STATEMENT_COLUMNS,
     )
     quarantine = flagged.where(~F.col("_readable")).select("topic", "offset", "value")
     return rows, quarantine
