@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens.functions.dates import date_parts, utc_date
+from loanlens.settings import PARTITIONED_WRITE, session_settings
 
 # The most partitions one write may create.
 DEFAULT_PARTITION_LIMIT = 200
@@ -40,12 +41,14 @@ def write_partitioned(
         writer = writer.option("partitionOverwriteMode", "dynamic")
     else:
         writer = writer.option("partitionOverwriteMode", "static")
-    writer.parquet(path)
+    with session_settings(df.sparkSession, PARTITIONED_WRITE):
+        writer.parquet(path)
 
 
 def save_partitioned_table(df: DataFrame, table: str, columns: list[str], mode: str = "errorifexists") -> None:
     """Saves a catalog table with one partition per value of ``columns`` (NULL its own)."""
-    _rebalanced(df, columns).write.mode(mode).format("parquet").partitionBy(*columns).saveAsTable(table)
+    with session_settings(df.sparkSession, PARTITIONED_WRITE):
+        _rebalanced(df, columns).write.mode(mode).format("parquet").partitionBy(*columns).saveAsTable(table)
 
 
 def reload_table_partitions(df: DataFrame, table: str) -> None:
@@ -58,13 +61,9 @@ def reload_table_partitions(df: DataFrame, table: str) -> None:
     """
     spark = df.sparkSession
     target = spark.table(table).columns
-    key = "spark.sql.sources.partitionOverwriteMode"
-    old = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
+    settings = {**PARTITIONED_WRITE, "spark.sql.sources.partitionOverwriteMode": "dynamic"}
+    with session_settings(spark, settings):
         df.select(*[f"`{c}`" for c in target]).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(key, old)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

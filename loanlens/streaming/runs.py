@@ -9,20 +9,21 @@ idempotent and the newest batch folder holds the current result.
 from __future__ import annotations
 
 import os
-from contextlib import contextmanager
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from loanlens.settings import session_settings
+
 BATCH_PREFIX = "batch="
 
 # JSON keeps microseconds of timestamps only with an explicit pattern.
 JSON_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-@contextmanager
 def state_partitions(spark: SparkSession, partitions: int | None):
-    """Starts queries inside the block with ``partitions`` shuffle (and state) partitions.
+    """A block in which queries start with ``partitions`` shuffle (and state) partitions.
 
     A streaming aggregate keeps the partition count of its first start in its
     checkpoint; aggregates over a small key space (statuses, topics) want few
@@ -30,15 +31,8 @@ def state_partitions(spark: SparkSession, partitions: int | None):
     The session setting is restored afterwards.
     """
     if partitions is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    old = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, old)
+        return nullcontext()
+    return session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)})
 
 
 def start_append(
