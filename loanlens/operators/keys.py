@@ -21,6 +21,7 @@ def number_rows(
     df: DataFrame,
     order_by: list[str],
     name: str = "serial_no",
+    min_ranges: int = 0,
 ) -> DataFrame:
     """Numbers the rows 1..N without gaps, ascending by ``order_by`` with NULLs last.
 
@@ -31,11 +32,17 @@ def number_rows(
     boundaries stay fixed; only the per-partition row counts (one number per
     partition) go to the driver, and the numbering itself is a narrow map:
     partition offset + position within the partition.
+
+    The number of ranges is the session's shuffle partition count, or
+    ``min_ranges`` if larger (callers pass the input's split count, so ranges
+    stay about split-sized however large the input grows).
     """
-    scratch.checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
+    scratch.checkpoint_root(spark)
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), min_ranges)
     rest = [c for c in df.columns if c not in order_by]
     keys = [F.col(f"`{c}`").asc_nulls_last() for c in order_by + rest]
-    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ordered = df.repartitionByRange(ranges, *keys).sortWithinPartitions(*keys)
     fixed = ordered.checkpoint(eager=True)
     counts = {
         r["pid"]: r["n"]

@@ -49,7 +49,9 @@ def deduplicate_statement_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def keyed_statement(loans: DataFrame) -> DataFrame:
     """Distinct cleaned rows numbered 1..N as serial_no, by loan number then period, NULLs last."""
-    return keys.number_rows(keys.deduplicate(loans), ["loan_number", "end_of_period"])
+    return keys.number_rows(
+        keys.deduplicate(loans), ["loan_number", "end_of_period"], min_ranges=loans.rdd.getNumPartitions()
+    )
 
 
 def load_keyed_history(spark: SparkSession, history_path: str, database: str, table: str) -> DataFrame:
