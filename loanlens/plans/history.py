@@ -115,6 +115,11 @@ def country_scorecard_by_period_job(spark: SparkSession, tables_dir: str) -> Dat
     return reports.country_scorecard_by_period(_distinct_history(spark, tables_dir))
 
 
+def loan_status_transitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status changes between consecutive month-end periods of the history, counted per period."""
+    return reports.status_transitions(_distinct_history(spark, tables_dir))
+
+
 def partition_count_guard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts the region/country partitions of the cleaned history and writes it only within 200."""
     loans = read_clean(spark, tables_dir, HISTORY)
@@ -226,6 +231,15 @@ FROM (SELECT end_of_period, country, CAST(count(loan_status) AS BIGINT) AS total
         CAST(count(CASE WHEN loan_status = 'Fully Cancelled' THEN 1 END) AS BIGINT) AS count_of_cancelled_loans
       FROM loans GROUP BY end_of_period, country)"""
 
+LOAN_STATUS_TRANSITIONS_SQL = _HD + """, per_period AS (
+  SELECT loan_number, end_of_period, min(loan_status) AS status FROM loans
+  WHERE loan_number IS NOT NULL AND end_of_period IS NOT NULL GROUP BY loan_number, end_of_period)
+SELECT c.end_of_period, p.status AS from_status, c.status AS to_status, CAST(count(*) AS BIGINT) AS loans
+FROM per_period c JOIN per_period p
+  ON p.loan_number = c.loan_number AND p.end_of_period = last_day(c.end_of_period - INTERVAL 1 MONTH)
+WHERE p.status IS DISTINCT FROM c.status
+GROUP BY c.end_of_period, p.status, c.status"""
+
 PARTITION_COUNT_GUARD_SQL = _H + """SELECT CAST(count(*) AS BIGINT) AS partitions, count(*) <= 200 AS allowed
 FROM (SELECT DISTINCT region, country FROM loans)"""
 

@@ -102,3 +102,20 @@ def test_latest_row_ties_prefer_values_over_null(spark):
 def test_deduplicate_treats_null_as_equal(spark):
     df = loans(spark, [{"loan_number": "A"}, {"loan_number": "A"}, {"loan_number": "A", "region": "r"}])
     assert keys.deduplicate(df).count() == 2
+
+
+def test_status_transitions_count_changes_once_per_loan(spark):
+    rows = [
+        {"loan_number": "A", "end_of_period": date(2020, 1, 31), "loan_status": "Disbursing"},
+        {"loan_number": "A", "end_of_period": date(2020, 2, 29), "loan_status": "Repaying"},
+        {"loan_number": "A", "end_of_period": date(2020, 2, 29), "loan_status": "Repaying", "region": "dup"},
+        {"loan_number": "A", "end_of_period": date(2020, 3, 31), "loan_status": "Repaying"},
+        {"loan_number": "A", "end_of_period": date(2020, 5, 31), "loan_status": "Fully Repaid"},
+        {"loan_number": "B", "end_of_period": date(2020, 1, 31), "loan_status": None},
+        {"loan_number": "B", "end_of_period": date(2020, 2, 29), "loan_status": "Signed"},
+        {"loan_number": "C", "end_of_period": date(2020, 1, 31), "loan_status": "Zeta"},
+        {"loan_number": "C", "end_of_period": date(2020, 1, 31), "loan_status": "Alpha"},
+        {"loan_number": "C", "end_of_period": date(2020, 2, 29), "loan_status": "Alpha"},
+    ]
+    got = {(r["end_of_period"], r["from_status"], r["to_status"]): r["loans"] for r in reports.status_transitions(loans(spark, rows)).collect()}
+    assert got == {(date(2020, 2, 29), "Disbursing", "Repaying"): 1, (date(2020, 2, 29), None, "Signed"): 1}
