@@ -72,6 +72,8 @@ def test_number_rows_gap_free_with_hot_key(spark):
     key = [((r["loan_number"] is None, r["loan_number"] or ""), (r["end_of_period"] is None, r["end_of_period"] or date.min)) for r in ordered]
     assert key == sorted(key)
     assert ordered[-1]["loan_number"] is None
+    hot_parts = numbered.where(F.col("loan_number") == "HOT").select(F.spark_partition_id()).distinct().count()
+    assert hot_parts > 1
     again = keys.number_rows(loans(spark, rows).repartition(3), ["loan_number", "end_of_period"]).collect()
     assert {(r["serial_no"], r["borrower"], r["loan_number"], r["end_of_period"]) for r in again} == {
         (r["serial_no"], r["borrower"], r["loan_number"], r["end_of_period"]) for r in got}
