@@ -60,14 +60,28 @@ def _written_report(spark: SparkSession, name: str, report: DataFrame) -> DataFr
     return files.read_report(spark, path, fmt, report.schema)
 
 
+# What each report tells.
+REPORT_PURPOSES = {
+    "loan_relations": "the distinct borrower, country, guarantor, status and type combinations",
+    "zero_principal_loans": "the loans whose original principal is exactly zero",
+    "interest_rate_stats": "interest-rate average, maximum and minimum per country, status and type "
+    "for the seven report countries",
+    "signing_lag_stats": "days from board approval to agreement signing per status and type",
+    "repayment_span_stats": "days from first to last repayment per status and type",
+    "cancellation_share": "fully cancelled loans per country and their share of all of them",
+    "country_scorecard": "per country, loans with a status and the repaid and cancelled counts and rates",
+    "principal_stats": "original principal average, maximum and minimum per region, status and type",
+}
+
+
 def _report_job(name: str):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         return _written_report(spark, name, REPORTS[name](_snapshot(spark, tables_dir)))
 
     job.__name__ = f"{name}_job"
     job.__doc__ = (
-        f"Cleans the snapshot, computes {name.replace('_', ' ')} and writes it as "
-        f"{REPORT_FORMATS[name]}; returns the written rows."
+        f"Report of {REPORT_PURPOSES[name]}: cleans the snapshot, writes the report as "
+        f"{REPORT_FORMATS[name]} and returns the written rows."
     )
     return job
 
