@@ -83,31 +83,47 @@ def field_count(value) -> F.Column:
     return F.size(F.split(unquoted, ",", -1))
 
 
-def parse_statement_lines(stream: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Splits records into typed statement rows and a quarantine.
+OUTCOME = "outcome"
+PARSED = "parsed"
+QUARANTINED = "quarantined"
+
+
+def classify_statement_lines(stream: DataFrame) -> DataFrame:
+    """Every record with its outcome: parsed into the 33 cleaned fields, or quarantined
+    with its raw value.
 
     A record is quarantined when its value is NULL or empty, is a header line,
-    or does not have exactly 33 fields.  Other records become topic, offset and
-    the 33 fields cleaned.  Returns (rows, quarantine).
+    or does not have exactly 33 fields.  Columns: topic, offset, the 33 fields
+    (NULL for quarantined records), value (NULL for parsed records) and
+    ``outcome``.  One frame for both outcomes lets a single query read the
+    source once and write both.
     """
     text = F.col("value").cast("string")
     decoded = stream.select("topic", "offset", text.alias("value"))
     fields = F.from_csv(F.col("value"), S.RAW_STATEMENT.simpleString(), {"escape": '"', "mode": "PERMISSIVE"})
     first = F.trim(F.substring_index(F.col("value"), ",", 1))
-    readable = (
+    readable = F.coalesce(
         F.col("value").isNotNull()
         & (F.col("value") != "")
         & (F.regexp_replace(first, '"', "") != S.HEADER_FIRST_FIELD)
-        & (field_count(F.col("value")) == len(S.STATEMENT_COLUMNS))
+        & (field_count(F.col("value")) == len(S.STATEMENT_COLUMNS)),
+        F.lit(False),
     )
-    flagged = decoded.withColumn("_readable", F.coalesce(readable, F.lit(False)))
-    rows = clean_columns(
-        flagged.where("_readable")
-        .select("topic", "offset", fields.alias("f"))
-        .select("topic", "offset", *[F.col(f"f.{c}").alias(c) for c in S.STATEMENT_COLUMNS]),
-        S.STATEMENT_COLUMNS,
+    split = decoded.select(
+        "topic",
+        "offset",
+        *[F.when(readable, fields[c]).alias(c) for c in S.STATEMENT_COLUMNS],
+        F.when(~readable, F.col("value")).alias("value"),
+        F.when(readable, F.lit(PARSED)).otherwise(F.lit(QUARANTINED)).alias(OUTCOME),
     )
-    quarantine = flagged.where(~F.col("_readable")).select("topic", "offset", "value")
+    return clean_columns(split, S.STATEMENT_COLUMNS)
+
+
+def parse_statement_lines(stream: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Splits records into typed statement rows and a quarantine (topic, offset, value)."""
+    classified = classify_statement_lines(stream)
+    rows = classified.where(F.col(OUTCOME) == PARSED).select("topic", "offset", *S.STATEMENT_COLUMNS)
+    quarantine = classified.where(F.col(OUTCOME) == QUARANTINED).select("topic", "offset", "value")
     return rows, quarantine
 
 
@@ -175,18 +191,51 @@ def run_relay(spark: SparkSession, source: DataFrame, work_dir: str | None = Non
     return spark.read.schema(RELAY_SCHEMA).parquet(out)
 
 
-def run_statement_ingest(spark: SparkSession, source: DataFrame, work_dir: str | None = None) -> DataFrame:
-    """Appends parsed statement rows to a typed table and unreadable records to a
-    quarantine, each with its own checkpoint; returns the typed rows."""
-    base = work_dir or scratch.new_folder(spark, "statement-ingest")
-    rows, quarantine = parse_statement_lines(source)
-    q1 = runs.start_append(rows, os.path.join(base, "rows"), os.path.join(base, "rows-checkpoint"))
-    q2 = runs.start_append(
-        quarantine, os.path.join(base, "quarantine"), os.path.join(base, "quarantine-checkpoint")
+def start_statement_ingest(source: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Starts one query that appends parsed rows to ``path/outcome=parsed`` and
+    quarantined records to ``path/outcome=quarantined``; the file sink and its
+    checkpoint make both exactly-once, and the source is read once."""
+    classified = classify_statement_lines(source)
+    writer = (
+        classified.writeStream.format("parquet")
+        .outputMode("append")
+        .partitionBy(OUTCOME)
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
     )
-    runs.run_to_end(q1)
-    runs.run_to_end(q2)
-    return spark.read.schema(rows.schema).parquet(os.path.join(base, "rows"))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+STATEMENT_ROW_SCHEMA = T.StructType(
+    [T.StructField("topic", T.StringType()), T.StructField("offset", T.LongType())] + list(S.CLEAN_STATEMENT.fields)
+)
+
+
+def read_ingested(spark: SparkSession, path: str, outcome: str = PARSED) -> DataFrame:
+    """Parsed rows (or, with ``QUARANTINED``, the quarantined records) written by
+    ``start_statement_ingest``.
+
+    The sink folder is read at its root so that its commit log decides which
+    files count; the outcome filter prunes to one partition directory.
+    """
+    schema = T.StructType(
+        list(STATEMENT_ROW_SCHEMA.fields)
+        + [T.StructField("value", T.StringType()), T.StructField(OUTCOME, T.StringType())]
+    )
+    rows = spark.read.schema(schema).parquet(path).where(F.col(OUTCOME) == outcome)
+    if outcome == PARSED:
+        return rows.select(*STATEMENT_ROW_SCHEMA.fieldNames())
+    return rows.select("topic", "offset", "value")
+
+
+def run_statement_ingest(spark: SparkSession, source: DataFrame, work_dir: str | None = None) -> DataFrame:
+    """Ingests every record: typed rows appended to a table, unreadable records to a
+    quarantine; returns the typed rows."""
+    out, ck = _dirs(spark, "statement-ingest", work_dir)
+    runs.run_to_end(start_statement_ingest(source, out, ck))
+    return read_ingested(spark, out, PARSED)
 
 
 def run_fan_out(spark: SparkSession, source: DataFrame, work_dir: str | None = None) -> DataFrame:

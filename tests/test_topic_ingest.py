@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from loanlens import schema as S
+from loanlens import scratch
 from loanlens.plans import messages as P
 from loanlens.streaming import topics
 from tests.conftest import norm_rows, tables_dir
@@ -62,3 +63,14 @@ def test_fan_out_runs_three_sinks(spark):
     n = pq.read_metadata(os.path.join(folder, "loan_messages.parquet")).num_rows
     assert counts["archive"] == n and counts["relay"] == n
     assert counts["window_counts"] == P.topic_window_counts_job(spark, folder).count()
+
+
+def test_ingest_writes_quarantine_once(spark):
+    folder = tables_dir("odd")
+    source = P.replay_messages(spark, folder)
+    work = scratch.new_folder(spark, "ingest-quarantine")
+    rows = topics.run_statement_ingest(spark, source, work_dir=work)
+    quarantined = topics.read_ingested(spark, os.path.join(work, "out"), topics.QUARANTINED)
+    total = pq.read_metadata(os.path.join(folder, "loan_messages.parquet")).num_rows
+    assert rows.count() + quarantined.count() == total
+    assert quarantined.count() == total - len(expected_rows(folder))
