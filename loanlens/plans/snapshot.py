@@ -16,10 +16,10 @@ from loanlens import schema as S
 from loanlens import scratch
 from loanlens.operators import profile, ranking, reports
 from loanlens.operators.filters import negative_dues
-from loanlens.operators.statement import null_counts
+from loanlens.operators.statement import clean_statement, null_counts
 from loanlens.plans.cleaning_sql import clean_select
 from loanlens.sinks import files
-from loanlens.sources.tables import read_clean
+from loanlens.sources.tables import read_clean, spread
 
 SNAPSHOT = "loan_snapshot"
 
@@ -112,7 +112,7 @@ def snapshot_report_exports(
     and the number of rows written.
     """
     mode = "overwrite" if overwrite else "errorifexists"
-    loans = read_clean_path(spark, snapshot_path).cache()
+    loans = clean_statement(spread(spark.read.parquet(snapshot_path))).cache()
     try:
         written = []
         for name, build in REPORTS.items():
@@ -132,12 +132,6 @@ def snapshot_report_exports(
         loans.unpersist()
 
 
-def read_clean_path(spark: SparkSession, path: str) -> DataFrame:
-    from loanlens.operators.statement import clean_statement
-
-    return clean_statement(spark.read.parquet(path))
-
-
 def snapshot_report_exports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the reporting job on the snapshot table into a fresh output folder."""
     out = scratch.new_folder(spark, "reports")
