@@ -13,6 +13,9 @@ from loanlens import schema as S
 from loanlens.functions.dates import days_between
 from loanlens.functions.numbers import flag, percentage
 
+# Exact money sums: each amount as its shortest decimal text, 10 places kept.
+EXACT_SUM = "decimal(38,10)"
+
 RELATION_COLUMNS = [
     "country_code",
     "country",
@@ -160,23 +163,50 @@ def portfolio_by_period(loans: DataFrame) -> DataFrame:
 
     The distinct-loan count is computed as a two-level aggregation (first by
     period, region and loan, then by period and region), so a large region
-    never has to hold its set of loan numbers in one task.
+    never has to hold its set of loan numbers in one task.  Dollar sums are
+    added as exact decimals and rounded to double once, so they do not depend
+    on how rows are partitioned or in which order they arrive.
     """
     keys = ["end_of_period", "region"]
-    per_loan = loans.groupBy(*keys, "loan_number").agg(
-        F.count("*").alias("rows"),
-        F.sum("original_principal_amount").alias("principal"),
-        F.sum("disbursed_amount").alias("disbursed"),
-        F.sum("repaid_to_ibrd").alias("repaid"),
-        F.sum("due_to_ibrd").alias("due"),
-    )
-    return per_loan.groupBy(*keys).agg(
-        F.count("loan_number").alias("loans"),
-        F.sum("rows").cast("bigint").alias("rows"),
-        F.sum("principal").alias("principal"),
-        F.sum("disbursed").alias("disbursed"),
-        F.sum("repaid").alias("repaid"),
-        F.sum("due").alias("due"),
+    amounts = {
+        "principal": "original_principal_amount",
+        "disbursed": "disbursed_amount",
+        "repaid": "repaid_to_ibrd",
+        "due": "due_to_ibrd",
+    }
+    firsts = [F.count("*").alias("rows")]
+    for name, src in amounts.items():
+        exact = F.col(src).try_cast(EXACT_SUM)
+        firsts += [
+            F.try_sum(exact).alias(f"{name}_exact"),
+            F.sum(src).alias(f"{name}_float"),
+            F.count(src).alias(f"{name}_n"),
+            F.count(exact).alias(f"{name}_n_exact"),
+        ]
+    per_loan = loans.groupBy(*keys, "loan_number").agg(*firsts)
+    seconds = [F.count("loan_number").alias("loans"), F.sum("rows").cast("bigint").alias("rows")]
+    for name in amounts:
+        seconds += [
+            F.try_sum(f"{name}_exact").alias(f"{name}_exact"),
+            F.sum(f"{name}_float").alias(f"{name}_float"),
+            F.sum(f"{name}_n").alias(f"{name}_n"),
+            F.sum(f"{name}_n_exact").alias(f"{name}_n_exact"),
+        ]
+    totals = per_loan.groupBy(*keys).agg(*seconds)
+    # Exact when every amount fit the decimal and the sum did not overflow;
+    # otherwise (values beyond 28 integer digits) the plain double sum.
+    exact_ok = {
+        name: (F.col(f"{name}_n") == F.col(f"{name}_n_exact")) & F.col(f"{name}_exact").isNotNull()
+        for name in amounts
+    }
+    return totals.select(
+        *keys,
+        "loans",
+        "rows",
+        *[
+            F.when(exact_ok[name], F.col(f"{name}_exact").cast("double")).otherwise(F.col(f"{name}_float")).alias(name)
+            for name in amounts
+        ],
     )
 
 

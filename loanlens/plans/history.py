@@ -215,8 +215,15 @@ QUALIFY row_number() OVER (PARTITION BY loan_number ORDER BY end_of_period DESC,
 
 PORTFOLIO_BY_PERIOD_SQL = _HD + """SELECT end_of_period, region,
   CAST(count(DISTINCT loan_number) AS BIGINT) AS loans, CAST(count(*) AS BIGINT) AS rows,
-  sum(original_principal_amount) AS principal, sum(disbursed_amount) AS disbursed,
-  sum(repaid_to_ibrd) AS repaid, sum(due_to_ibrd) AS due
+  """ + ",\n  ".join(
+    f"CAST(sum(CAST(CAST({src} AS VARCHAR) AS DECIMAL(38,10))) AS DOUBLE) AS {name}"
+    for name, src in [
+        ("principal", "original_principal_amount"),
+        ("disbursed", "disbursed_amount"),
+        ("repaid", "repaid_to_ibrd"),
+        ("due", "due_to_ibrd"),
+    ]
+) + """
 FROM loans GROUP BY end_of_period, region"""
 
 STATUS_MIX_BY_PERIOD_SQL = _HD + """SELECT end_of_period, loan_status, CAST(count(*) AS BIGINT) AS count
