@@ -109,12 +109,17 @@ def classify_statement_lines(stream: DataFrame) -> DataFrame:
         & (field_count(F.col("value")) == len(S.STATEMENT_COLUMNS)),
         F.lit(False),
     )
-    split = decoded.select(
+    marked = decoded.select("topic", "offset", "value", readable.alias("_readable"))
+    ok = F.col("_readable")
+    parsed = marked.select(
+        "topic", "offset", "value", "_readable", F.when(ok, fields).alias("_fields")
+    )
+    split = parsed.select(
         "topic",
         "offset",
-        *[F.when(readable, fields[c]).alias(c) for c in S.STATEMENT_COLUMNS],
-        F.when(~readable, F.col("value")).alias("value"),
-        F.when(readable, F.lit(PARSED)).otherwise(F.lit(QUARANTINED)).alias(OUTCOME),
+        *[F.col(f"_fields.{c}").alias(c) for c in S.STATEMENT_COLUMNS],
+        F.when(~ok, F.col("value")).alias("value"),
+        F.when(ok, F.lit(PARSED)).otherwise(F.lit(QUARANTINED)).alias(OUTCOME),
     )
     return clean_columns(split, S.STATEMENT_COLUMNS)
 
