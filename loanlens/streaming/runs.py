@@ -69,10 +69,22 @@ def start_complete(
     partitions: int | None = None,
 ) -> StreamingQuery:
     """Starts a complete-mode aggregate whose every micro-batch result is written to
-    ``path/batch=<id>``."""
+    ``path/batch=<id>``.
+
+    Each batch holds the whole current result, so once a newer batch is
+    written, older folders written by this run are removed (folders left by
+    earlier runs are kept); the newest complete folder is always the result.
+    """
+    spark = stream.sparkSession
+    written: list[str] = []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH_PREFIX}{batch_id:012d}"))
+        target = os.path.join(path, f"{BATCH_PREFIX}{batch_id:012d}")
+        batch.write.mode("overwrite").parquet(target)
+        if target not in written:
+            written.append(target)
+        while len(written) > 1:
+            _remove(spark, written.pop(0))
 
     writer = (
         stream.writeStream.outputMode("complete")
@@ -85,6 +97,12 @@ def start_complete(
         return writer.start()
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def latest_complete_result(spark: SparkSession, path: str, schema) -> DataFrame:
     """The result of the newest micro-batch written by ``start_complete``."""
     jvm = spark.sparkContext._jvm
