@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from loanlens import schema as S
 from loanlens.functions import cleaning as C
-from tests.reference_parsing import clean_value
+from tests.plain_rules import clean_value
 
 NUMBER_ALPHABET = "0123456789+-.eE ,xN\t"
 DATE_ALPHABET = "0123456789/ :APM-x"

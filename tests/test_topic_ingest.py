@@ -13,7 +13,7 @@ from loanlens import scratch
 from loanlens.plans import messages as P
 from loanlens.streaming import topics
 from tests.conftest import norm_rows, tables_dir
-from tests.reference_parsing import clean_record, split_fields
+from tests.plain_rules import clean_record, split_fields
 
 
 def expected_rows(folder: str):
