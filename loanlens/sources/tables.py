@@ -18,6 +18,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+# Inputs read in at most this many splits (a few hundred megabytes each) are
+# small enough that dealing them out costs less than cleaning them in few tasks.
+SMALL_INPUT_SPLITS = 16
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spreads an input read in fewer tasks than the cluster has cores.
 
@@ -25,11 +30,14 @@ def spread(df: DataFrame) -> DataFrame:
     follows is CPU work per value, so such inputs are dealt round-robin over
     all cores first.  Round-robin needs no columns, so Catalyst still prunes
     the scan to the columns a query uses, and Spark sorts rows locally before
-    dealing them, so a retried task deals the same rows.  Large inputs already
-    arrive in many splits and pass through unchanged, without a shuffle.
+    dealing them, so a retried task deals the same rows.  Inputs with more
+    splits pass through unchanged, without a shuffle: on a large cluster a
+    table of thousands of splits is already spread, and shuffling it whole
+    would cost more than it saves.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    splits = df.rdd.getNumPartitions()
+    if splits >= cores or splits > SMALL_INPUT_SPLITS:
         return df
     return df.repartition(cores)
 
