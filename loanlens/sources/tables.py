@@ -22,6 +22,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 # small enough that dealing them out costs less than cleaning them in few tasks.
 SMALL_INPUT_SPLITS = 16
 
+# The most tasks such an input is dealt to: more would only add task overhead.
+SPREAD_TASKS = 64
+
 
 def spread(df: DataFrame) -> DataFrame:
     """Spreads an input read in fewer tasks than the cluster has cores.
@@ -39,7 +42,7 @@ def spread(df: DataFrame) -> DataFrame:
     splits = df.rdd.getNumPartitions()
     if splits >= cores or splits > SMALL_INPUT_SPLITS:
         return df
-    return df.repartition(cores)
+    return df.repartition(min(cores, SPREAD_TASKS))
 
 
 def read_clean(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
