@@ -158,6 +158,34 @@ def country_scorecard_by_period(loans: DataFrame) -> DataFrame:
     )
 
 
+def _exact_sum_parts(name: str, src: str) -> list:
+    """First-level aggregates of an exact money sum: decimal and double sums and counts."""
+    exact = F.col(src).try_cast(EXACT_SUM)
+    return [
+        F.try_sum(exact).alias(f"{name}_exact"),
+        F.sum(src).alias(f"{name}_float"),
+        F.count(src).alias(f"{name}_n"),
+        F.count(exact).alias(f"{name}_n_exact"),
+    ]
+
+
+def _exact_sum_merge(name: str) -> list:
+    """Second-level aggregates combining ``_exact_sum_parts``."""
+    return [
+        F.try_sum(f"{name}_exact").alias(f"{name}_exact"),
+        F.sum(f"{name}_float").alias(f"{name}_float"),
+        F.sum(f"{name}_n").alias(f"{name}_n"),
+        F.sum(f"{name}_n_exact").alias(f"{name}_n_exact"),
+    ]
+
+
+def _exact_sum_result(name: str):
+    """The exact sum as a double when every amount fit the decimal and the sum did not
+    overflow; otherwise (values beyond 28 integer digits) the plain double sum."""
+    ok = (F.col(f"{name}_n") == F.col(f"{name}_n_exact")) & F.col(f"{name}_exact").isNotNull()
+    return F.when(ok, F.col(f"{name}_exact").cast("double")).otherwise(F.col(f"{name}_float")).alias(name)
+
+
 def portfolio_by_period(loans: DataFrame) -> DataFrame:
     """Per period and region: distinct loans, rows, and sums of principal, disbursed, repaid and due.
 
@@ -176,37 +204,45 @@ def portfolio_by_period(loans: DataFrame) -> DataFrame:
     }
     firsts = [F.count("*").alias("rows")]
     for name, src in amounts.items():
-        exact = F.col(src).try_cast(EXACT_SUM)
-        firsts += [
-            F.try_sum(exact).alias(f"{name}_exact"),
-            F.sum(src).alias(f"{name}_float"),
-            F.count(src).alias(f"{name}_n"),
-            F.count(exact).alias(f"{name}_n_exact"),
-        ]
+        firsts += _exact_sum_parts(name, src)
     per_loan = loans.groupBy(*keys, "loan_number").agg(*firsts)
     seconds = [F.count("loan_number").alias("loans"), F.sum("rows").cast("bigint").alias("rows")]
     for name in amounts:
-        seconds += [
-            F.try_sum(f"{name}_exact").alias(f"{name}_exact"),
-            F.sum(f"{name}_float").alias(f"{name}_float"),
-            F.sum(f"{name}_n").alias(f"{name}_n"),
-            F.sum(f"{name}_n_exact").alias(f"{name}_n_exact"),
-        ]
+        seconds += _exact_sum_merge(name)
     totals = per_loan.groupBy(*keys).agg(*seconds)
-    # Exact when every amount fit the decimal and the sum did not overflow;
-    # otherwise (values beyond 28 integer digits) the plain double sum.
-    exact_ok = {
-        name: (F.col(f"{name}_n") == F.col(f"{name}_n_exact")) & F.col(f"{name}_exact").isNotNull()
-        for name in amounts
-    }
+    return totals.select(*keys, "loans", "rows", *[_exact_sum_result(name) for name in amounts])
+
+
+def arrears_by_country(loans: DataFrame) -> DataFrame:
+    """Per period and country: loans in repayment, how many of them have an amount due
+    to the lender, that share in percent, and the amounts due to the lender and
+    to third parties.
+
+    Loans are counted once per period and country even when they have several
+    rows there; like the portfolio totals this is a two-level aggregation with
+    exact money sums.
+    """
+    keys = ["end_of_period", "country"]
+    repaying = F.col("loan_status") == "Repaying"
+    per_loan = loans.groupBy(*keys, "loan_number").agg(
+        F.max(F.when(repaying, F.lit(1)).otherwise(F.lit(0))).alias("is_repaying"),
+        F.max(F.when(repaying & (F.col("due_to_ibrd") > 0), F.lit(1)).otherwise(F.lit(0))).alias("has_due"),
+        *_exact_sum_parts("due_to_lender", "due_to_ibrd"),
+        *_exact_sum_parts("due_to_third_parties", "due_3rd_party"),
+    )
+    totals = per_loan.groupBy(*keys).agg(
+        F.sum(F.when(F.col("loan_number").isNotNull(), F.col("is_repaying"))).cast("bigint").alias("loans_repaying"),
+        F.sum(F.when(F.col("loan_number").isNotNull(), F.col("has_due"))).cast("bigint").alias("loans_with_due"),
+        *_exact_sum_merge("due_to_lender"),
+        *_exact_sum_merge("due_to_third_parties"),
+    )
     return totals.select(
         *keys,
-        "loans",
-        "rows",
-        *[
-            F.when(exact_ok[name], F.col(f"{name}_exact").cast("double")).otherwise(F.col(f"{name}_float")).alias(name)
-            for name in amounts
-        ],
+        F.coalesce("loans_repaying", F.lit(0)).alias("loans_repaying"),
+        F.coalesce("loans_with_due", F.lit(0)).alias("loans_with_due"),
+        percentage(F.col("loans_with_due"), F.col("loans_repaying")).alias("share_with_due"),
+        _exact_sum_result("due_to_lender"),
+        _exact_sum_result("due_to_third_parties"),
     )
 
 

@@ -120,6 +120,12 @@ def loan_status_transitions_job(spark: SparkSession, tables_dir: str) -> DataFra
     return reports.status_transitions(_distinct_history(spark, tables_dir))
 
 
+def arrears_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per period and country of the history: loans in repayment, those with an amount due,
+    their share, and the amounts due to the lender and to third parties."""
+    return reports.arrears_by_country(_distinct_history(spark, tables_dir))
+
+
 def partition_count_guard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts the region/country partitions of the cleaned history and writes it only within 200."""
     loans = read_clean(spark, tables_dir, HISTORY)
@@ -247,6 +253,18 @@ FROM per_period c JOIN per_period p
 WHERE p.status IS DISTINCT FROM c.status
 GROUP BY c.end_of_period, p.status, c.status"""
 
+ARREARS_BY_COUNTRY_SQL = _HD + """SELECT end_of_period, country, loans_repaying, loans_with_due,
+  CASE WHEN loans_repaying > 0 THEN loans_with_due / loans_repaying * 100 END AS share_with_due,
+  due_to_lender, due_to_third_parties
+FROM (
+  SELECT end_of_period, country,
+    CAST(count(DISTINCT CASE WHEN loan_status = 'Repaying' THEN loan_number END) AS BIGINT) AS loans_repaying,
+    CAST(count(DISTINCT CASE WHEN loan_status = 'Repaying' AND due_to_ibrd > 0 THEN loan_number END) AS BIGINT)
+      AS loans_with_due,
+    CAST(sum(CAST(CAST(due_to_ibrd AS VARCHAR) AS DECIMAL(38,10))) AS DOUBLE) AS due_to_lender,
+    CAST(sum(CAST(CAST(due_3rd_party AS VARCHAR) AS DECIMAL(38,10))) AS DOUBLE) AS due_to_third_parties
+  FROM loans GROUP BY end_of_period, country)"""
+
 PARTITION_COUNT_GUARD_SQL = _H + """SELECT CAST(count(*) AS BIGINT) AS partitions, count(*) <= 200 AS allowed
 FROM (SELECT DISTINCT region, country FROM loans)"""
 

@@ -121,3 +121,19 @@ def test_status_transitions_count_changes_once_per_loan(spark):
     ]
     got = {(r["end_of_period"], r["from_status"], r["to_status"]): r["loans"] for r in reports.status_transitions(loans(spark, rows)).collect()}
     assert got == {(date(2020, 2, 29), "Disbursing", "Repaying"): 1, (date(2020, 2, 29), None, "Signed"): 1}
+
+
+def test_arrears_count_loans_once_and_sum_exactly(spark):
+    rows = [
+        {"loan_number": "A", "end_of_period": date(2020, 1, 31), "country": "X", "loan_status": "Repaying", "due_to_ibrd": 0.1},
+        {"loan_number": "A", "end_of_period": date(2020, 1, 31), "country": "X", "loan_status": "Repaying", "due_to_ibrd": 0.2},
+        {"loan_number": "B", "end_of_period": date(2020, 1, 31), "country": "X", "loan_status": "Repaying", "due_to_ibrd": 0.0},
+        {"loan_number": "C", "end_of_period": date(2020, 1, 31), "country": "X", "loan_status": "Signed", "due_3rd_party": 5.0},
+        {"loan_number": "D", "end_of_period": date(2020, 1, 31), "country": "Y", "loan_status": "Signed"},
+    ]
+    got = {r["country"]: r for r in reports.arrears_by_country(loans(spark, rows)).collect()}
+    x = got["X"]
+    assert (x["loans_repaying"], x["loans_with_due"], x["share_with_due"]) == (2, 1, 50.0)
+    assert x["due_to_lender"] == 0.3 and x["due_to_third_parties"] == 5.0
+    y = got["Y"]
+    assert (y["loans_repaying"], y["loans_with_due"], y["share_with_due"], y["due_to_lender"]) == (0, 0, None, None)
