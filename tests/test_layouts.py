@@ -88,3 +88,19 @@ def test_path_reload_matches_table_reload(spark):
     by_table = history.country_partitioned_reload_job(spark, folder)
     assert by_path.columns == by_table.columns == S.STATEMENT_COLUMNS
     assert by_path.exceptAll(by_table).count() == 0 and by_table.exceptAll(by_path).count() == 0
+
+
+def test_table_reload_leaves_other_partitions_untouched(spark):
+    folder = tables_dir("sf0.01")
+    base = read_clean(spark, folder, "loan_snapshot")
+    table = f"{scratch.work_database(spark)}.{scratch.new_name('reload_table_test')}"
+    layouts.save_partitioned_table(base, table, ["country"])
+    files_before = {f: os.path.getmtime(local(f)) for f in spark.table(table).inputFiles()
+                    if "country=India" not in f and "country=Nepal" not in f}
+    updates = read_clean(spark, folder, "loan_history").where(F.col("country").isin("India", "Nepal"))
+    layouts.reload_table_partitions(updates, table)
+    after = spark.table(table)
+    for f, t in files_before.items():
+        assert f in after.inputFiles() and os.path.getmtime(local(f)) == t
+    assert after.where(F.col("country") == "India").count() == updates.where(F.col("country") == "India").count()
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
