@@ -279,3 +279,42 @@ def status_transitions(loans: DataFrame) -> DataFrame:
         ~F.col("from_status").eqNullSafe(F.col("to_status"))
     )
     return moved.groupBy("end_of_period", "from_status", "to_status").agg(F.count("*").alias("loans"))
+
+
+def disbursement_pace(loans: DataFrame) -> DataFrame:
+    """Per region and loan type: loans, how many were seen reaching full disbursement,
+    and the average and longest number of calendar months from board approval to
+    the period at which they did.
+
+    A loan is seen reaching full disbursement when its first period with
+    undisbursed_amount = 0 and disbursed_amount > 0 comes after a period with
+    something still undisbursed; loans already fully disbursed when the history
+    starts are counted as loans but not timed.  Approval is a loan's earliest
+    board approval date.  Loans are grouped under each (region, loan type) their
+    rows carry.  Two aggregation levels (per loan, then per group), both
+    combining map-side.
+    """
+    full = (F.col("undisbursed_amount") == 0) & (F.col("disbursed_amount") > 0)
+    pending = F.col("undisbursed_amount") > 0
+    per_loan = (
+        loans.where(F.col("loan_number").isNotNull())
+        .groupBy("region", "loan_type", "loan_number")
+        .agg(
+            F.min("board_approval_date").alias("approved"),
+            F.min(F.when(pending, F.col("end_of_period"))).alias("first_pending"),
+            F.min(F.when(full, F.col("end_of_period"))).alias("first_full"),
+        )
+    )
+    seen = F.col("first_pending") < F.col("first_full")
+    reached = F.when(seen, F.col("first_full"))
+    months = (F.year(reached) - F.year("approved")) * 12 + F.month(reached) - F.month("approved")
+    return (
+        per_loan.select("region", "loan_type", reached.alias("reached"), months.alias("months"))
+        .groupBy("region", "loan_type")
+        .agg(
+            F.count("*").alias("loans"),
+            F.count("reached").alias("fully_disbursed_loans"),
+            F.avg("months").alias("avg_months_to_full"),
+            F.max("months").alias("max_months_to_full"),
+        )
+    )

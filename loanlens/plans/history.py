@@ -126,6 +126,11 @@ def arrears_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.arrears_by_country(_distinct_history(spark, tables_dir))
 
 
+def disbursement_pace_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region and loan type of the history: months from board approval to full disbursement."""
+    return reports.disbursement_pace(_distinct_history(spark, tables_dir))
+
+
 def partition_count_guard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts the region/country partitions of the cleaned history and writes it only within 200."""
     loans = read_clean(spark, tables_dir, HISTORY)
@@ -265,6 +270,20 @@ FROM (
     CAST(sum(CAST(CAST(due_3rd_party AS VARCHAR) AS DECIMAL(38,10))) AS DOUBLE) AS due_to_third_parties
   FROM loans GROUP BY end_of_period, country)"""
 
+DISBURSEMENT_PACE_SQL = _HD + """, per_loan AS (
+  SELECT region, loan_type, loan_number, min(board_approval_date) AS approved,
+    min(CASE WHEN undisbursed_amount > 0 THEN end_of_period END) AS first_pending,
+    min(CASE WHEN undisbursed_amount = 0 AND disbursed_amount > 0 THEN end_of_period END) AS first_full
+  FROM loans WHERE loan_number IS NOT NULL GROUP BY region, loan_type, loan_number),
+timed AS (
+  SELECT region, loan_type, CASE WHEN first_pending < first_full THEN first_full END AS reached, approved
+  FROM per_loan)
+SELECT region, loan_type, CAST(count(*) AS BIGINT) AS loans,
+  CAST(count(reached) AS BIGINT) AS fully_disbursed_loans,
+  avg(m) AS avg_months_to_full, CAST(max(m) AS INTEGER) AS max_months_to_full
+FROM (SELECT *, (year(reached) - year(approved)) * 12 + month(reached) - month(approved) AS m FROM timed)
+GROUP BY region, loan_type"""
+
 PARTITION_COUNT_GUARD_SQL = _H + """SELECT CAST(count(*) AS BIGINT) AS partitions, count(*) <= 200 AS allowed
 FROM (SELECT DISTINCT region, country FROM loans)"""
 

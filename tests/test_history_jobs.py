@@ -21,6 +21,7 @@ CASES = [
     ("country_scorecard_by_period_job", "COUNTRY_SCORECARD_BY_PERIOD_SQL"),
     ("loan_status_transitions_job", "LOAN_STATUS_TRANSITIONS_SQL"),
     ("arrears_by_country_job", "ARREARS_BY_COUNTRY_SQL"),
+    ("disbursement_pace_job", "DISBURSEMENT_PACE_SQL"),
     ("partition_count_guard_job", "PARTITION_COUNT_GUARD_SQL"),
     ("country_partitioned_reload_job", "COUNTRY_PARTITIONED_RELOAD_SQL"),
     ("region_country_partitioned_job", "REGION_COUNTRY_PARTITIONED_SQL"),

@@ -137,3 +137,25 @@ def test_arrears_count_loans_once_and_sum_exactly(spark):
     assert x["due_to_lender"] == 0.3 and x["due_to_third_parties"] == 5.0
     y = got["Y"]
     assert (y["loans_repaying"], y["loans_with_due"], y["share_with_due"], y["due_to_lender"]) == (0, 0, None, None)
+
+
+def test_disbursement_pace_months_from_approval(spark):
+    rows = [
+        {"loan_number": "A", "region": "R", "loan_type": "T", "board_approval_date": date(2019, 11, 5),
+         "end_of_period": date(2020, 1, 31), "undisbursed_amount": 5.0, "disbursed_amount": 5.0},
+        {"loan_number": "A", "region": "R", "loan_type": "T", "board_approval_date": date(2019, 11, 5),
+         "end_of_period": date(2020, 3, 31), "undisbursed_amount": 0.0, "disbursed_amount": 10.0},
+        {"loan_number": "A", "region": "R", "loan_type": "T", "board_approval_date": date(2019, 11, 5),
+         "end_of_period": date(2020, 2, 29), "undisbursed_amount": 0.0, "disbursed_amount": 10.0},
+        {"loan_number": "B", "region": "R", "loan_type": "T", "board_approval_date": date(2019, 1, 1),
+         "end_of_period": date(2020, 1, 31), "undisbursed_amount": 0.0, "disbursed_amount": 0.0},
+    ]
+    got = reports.disbursement_pace(loans(spark, rows)).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r["loans"], r["fully_disbursed_loans"], r["avg_months_to_full"], r["max_months_to_full"]) == (2, 1, 3.0, 3)
+    # A loan already fully disbursed when its history starts is counted but not timed.
+    early = loans(spark, [{"loan_number": "C", "region": "R", "loan_type": "T", "board_approval_date": date(2019, 1, 1),
+                           "end_of_period": date(2020, 1, 31), "undisbursed_amount": 0.0, "disbursed_amount": 9.0}])
+    e = reports.disbursement_pace(early).collect()[0]
+    assert (e["loans"], e["fully_disbursed_loans"], e["avg_months_to_full"]) == (1, 0, None)
