@@ -1,9 +1,11 @@
 """Partitioned and bucketed table layouts.
 
-Partitioned writes ask Spark to rebalance rows by the partition columns first:
-with adaptive execution on, a large partition value is split over several
-tasks and small ones are merged, so files stay few without one task writing
-a hot value alone.
+Partitioned writes ask Spark to rebalance rows by the partition columns first,
+so each partition value is written by one task (one file) unless it is large:
+with adaptive execution on, a hot value is split over several tasks instead
+of one task writing it alone.  Small shuffle partitions are not merged for
+these writes, since files are per value anyway and merging would only make
+fewer tasks write the same number of files.
 """
 
 from __future__ import annotations
