@@ -20,6 +20,10 @@ from loanlens.settings import PARTITIONED_WRITE, session_settings
 # The most partitions one write may create.
 DEFAULT_PARTITION_LIMIT = 200
 
+GUARD_RESULT = T.StructType(
+    [T.StructField("partitions", T.LongType()), T.StructField("allowed", T.BooleanType())]
+)
+
 
 def _rebalanced(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.hint("rebalance", *columns)
@@ -93,14 +97,12 @@ def guarded_partitioned_write(
     Returns one row: ``partitions`` and ``allowed``.  Only that count is
     brought to the driver.
     """
-    counted = partition_count(df, columns)
-    n = counted.first()["partitions"]
+    n = partition_count(df, columns).first()["partitions"]
     allowed = n <= limit
     if allowed:
         write_partitioned(df, path, columns, mode)
-    return counted.select(
-        F.col("partitions").cast("bigint"), (F.col("partitions") <= F.lit(limit)).alias("allowed")
-    )
+    # The result is the count already taken, not a second pass over the input.
+    return df.sparkSession.createDataFrame([(n, allowed)], GUARD_RESULT)
 
 
 def with_date_partitions(df: DataFrame, column: str, names: tuple[str, str, str] = ("year", "month", "day")) -> DataFrame:
