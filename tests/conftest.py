@@ -6,7 +6,7 @@ import math
 import os
 import tempfile
 from collections import Counter
-from datetime import date, datetime, timezone
+from datetime import datetime, timezone
 from decimal import Decimal
 
 import duckdb
