@@ -1,0 +1,39 @@
+"""Connected components of links between numbered nodes, without gathering them anywhere."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loanlens import scratch
+
+
+def _towards_smallest(links: DataFrame, among: str) -> DataFrame:
+    """Links the neighbours of every node (the larger or the smaller ones) to the smallest of them and itself."""
+    smallest = links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+    joined = links.join(smallest, "a")
+    if among == "larger":
+        return joined.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return joined.where("b < a").select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(smallest.select("a", F.col("low").alias("b")))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """The smallest node that every linked node reaches: node, component.
+
+    ``links`` has long columns a and b.  Alternating star contractions halve the
+    distance to the smallest node each time, so long chains take few rounds.
+    """
+    scratch.checkpoint_root(links.sparkSession)
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct().checkpoint()
+    before = None
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        # The larger neighbours of a node move to the smallest one; then the smaller neighbours do.
+        large = _towards_smallest(both, "larger").where("a > b").distinct()
+        links = _towards_smallest(large, "smaller").where("a > b").distinct().checkpoint()
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
+        if state == before:
+            break
+        before = state
+    roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
