@@ -40,25 +40,10 @@ def _runs(tokens: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarr
     return rows[chosen], places[chosen], (words.window_hashes(tokens, width)[chosen] >> _RUN_SHIFT).view(np.int64)
 
 
-def _first_in_batch(ids: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """For every hash, the smallest id that has it here."""
-    order = np.lexsort((ids, hashes))
-    starts = np.ones(len(order), dtype=bool)
-    starts[1:] = hashes[order][1:] != hashes[order][:-1]
-    first = np.empty(len(order), dtype=np.int64)
-    first[order] = ids[order][starts][np.cumsum(starts) - 1]
-    return first
-
-
 def _known_key(ids: np.ndarray, values: np.ndarray) -> np.ndarray:
     return words.mix(ids.view(np.uint64) * np.uint64(3) ^ values.view(np.uint64)).view(np.int64)
 
 
-def _batch(columns: dict[str, np.ndarray], known: np.ndarray) -> pa.RecordBatch:
-    arrays = [pa.array(v, pa.int64()) for v in columns.values()] + [pa.array(known, pa.bool_())]
-    return pa.RecordBatch.from_arrays(arrays, names=[*columns, "known"])
-
-
 def shared_runs(texts: DataFrame, width: int) -> DataFrame:
     """Runs at cover places that several documents have: doc_id, runs (their hashes).
 
@@ -70,32 +55,26 @@ def shared_runs(texts: DataFrame, width: int) -> DataFrame:
         for batch in words.slices(batches, "text"):
             rows, _, hashes = _runs(*words.word_hashes(batch["text"]), width)
             ids = np.asarray(batch["doc_id"], dtype=np.int64)[rows]
-            order = np.lexsort((ids, hashes))
-            ids, hashes = ids[order], hashes[order]
-            new = np.ones(len(ids), dtype=bool)
-            new[1:] = (ids[1:] != ids[:-1]) | (hashes[1:] != hashes[:-1])
-            ids, hashes = ids[new], hashes[new]
-            first = _first_in_batch(ids, hashes)
-            later = ids != first
-            shared = np.isin(hashes, hashes[later])
-            # The first document's row travels with the others' news, so that runs of other batches meet it.
-            keys = np.concatenate([hashes[~later], _known_key(ids[shared], hashes[shared])])
-            yield _batch(
-                {"key": keys, "doc_id": np.concatenate([ids[~later], ids[shared]]), "run": np.concatenate([np.zeros((~later).sum(), np.int64), hashes[shared]])},
-                np.concatenate([np.zeros((~later).sum(), bool), np.ones(shared.sum(), bool)]),
-            )
+            first = words.first_holders(ids, hashes)
+            shared = np.isin(hashes, hashes[ids != first])
+            # The first document's run travels on for all of them, so that other batches meet it.
+            keys, owners = hashes[ids == first], pa.array(ids[ids == first])
+            yield words.with_known(keys, owners, *words.grouped(ids[shared], hashes[shared]), names=["key", "doc_id", "known"])
 
     same = Window.partitionBy("key")
-    matched = texts.mapInArrow(run, "key bigint, doc_id bigint, run bigint, known boolean").select(
-        "doc_id",
-        F.when(F.col("known"), F.col("run")).otherwise(F.col("key")).alias("run"),
-        (F.col("known") | (F.min("doc_id").over(same) < F.max("doc_id").over(same))).alias("shared"),
+    several = F.min("doc_id").over(same) < F.max("doc_id").over(same)
+    matched = texts.mapInArrow(run, "key bigint, doc_id bigint, known array<bigint>").select("*", several.alias("several"))
+    run_of_row = F.when(F.col("known").isNull(), F.col("key"))
+    return (
+        matched.where("several OR known IS NOT NULL")
+        .groupBy("doc_id")
+        .agg(F.collect_set(run_of_row).alias("matched"), F.flatten(F.collect_list("known")).alias("known"))
+        .select("doc_id", F.array_union("matched", "known").alias("runs"))
     )
-    return matched.where("shared").groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
 
 
 def repeated_windows(texts: DataFrame, runs: DataFrame, window: int, width: int) -> DataFrame:
-    """Windows that also stand in a document with a smaller id: doc_id, places (where they start)."""
+    """Windows that also stand in a document with a smaller id: doc_id and two lists of places where they start."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches, "text"):
@@ -119,12 +98,19 @@ def repeated_windows(texts: DataFrame, runs: DataFrame, window: int, width: int)
             hashes = words.window_hashes(tokens, window)[starts].view(np.int64)
             ids = np.asarray(batch["doc_id"], dtype=np.int64)[row_of[starts]]
             places = starts - offsets[:-1][row_of[starts]]
-            known = ids != _first_in_batch(ids, hashes)
-            yield _batch({"key": np.where(known, _known_key(ids, places), hashes), "doc_id": ids, "place": places}, known)
+            known = ids != words.first_holders(ids, hashes)
+            yield words.with_known(
+                hashes[~known], pa.array(ids[~known]), *words.grouped(ids[known], places[known]), names=["key", "doc_id", "place", "known"], place=places[~known]
+            )
 
-    found = texts.join(runs, "doc_id", "left").mapInArrow(run, "key bigint, doc_id bigint, place bigint, known boolean")
-    earlier = F.col("known") | (F.min("doc_id").over(Window.partitionBy("key")) < F.col("doc_id"))
-    return found.select("doc_id", "place", earlier.alias("earlier")).where("earlier").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    found = texts.join(runs, "doc_id", "left").mapInArrow(run, "key bigint, doc_id bigint, place bigint, known array<bigint>")
+    earlier = F.min("doc_id").over(Window.partitionBy("key")) < F.col("doc_id")
+    return (
+        found.select("doc_id", F.col("place").cast("int").alias("place"), "known", earlier.alias("earlier"))
+        .where("earlier OR known IS NOT NULL")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.when(F.col("known").isNull(), F.col("place"))).alias("places"), F.flatten(F.collect_list("known")).alias("known"))
+    )
 
 
 def without_repeats(docs: DataFrame, window: int = 13, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -148,15 +134,14 @@ def without_repeats(docs: DataFrame, window: int = 13, doc_id: str = "doc_id", t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches, "text"):
             sizes, removed, kept = [], [], []
-            for value, starts in zip(batch["text"].to_pylist(), batch["places"], strict=True):
+            for value, places, known in zip(batch["text"].to_pylist(), batch["places"], batch["known"], strict=True):
                 found = word.findall(value or "")
                 sizes.append(len(found))
-                if starts.is_valid:
-                    edges = np.zeros(len(found) + 1, dtype=np.int64)
-                    at = np.asarray(starts.values)
-                    edges[at] += 1
-                    edges[at + window] -= 1
-                    keep = np.cumsum(edges)[:-1] == 0
+                if places.is_valid:
+                    keep = np.ones(len(found), dtype=bool)
+                    starts = np.concatenate([np.asarray(places.values), np.asarray(known.values)]).astype(np.int64)
+                    for k in range(window):
+                        keep[starts + k] = False
                     found = [w for w, k in zip(found, keep.tolist(), strict=True) if k]
                 removed.append(sizes[-1] - len(found))
                 kept.append(" ".join(found))

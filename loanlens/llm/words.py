@@ -136,3 +136,30 @@ def distinct_shingles(words: np.ndarray, offsets: np.ndarray, width: int) -> tup
     new = np.ones(len(rows), dtype=bool)
     new[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
     return rows[new], hashes[new]
+
+
+def grouped(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+    """Each run of equal owners once, and the list of its values."""
+    starts = np.flatnonzero(np.concatenate([[True], owners[1:] != owners[:-1]])) if len(owners) else np.zeros(0, dtype=np.int64)
+    offsets = pa.array(np.append(starts, len(owners)), pa.int32())
+    return owners[starts], pa.ListArray.from_arrays(offsets, pa.array(values, pa.int64()))
+
+
+def first_holders(owners: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For every entry, the smallest owner that has its value here."""
+    order = np.lexsort((owners, values))
+    starts = np.ones(len(order), dtype=bool)
+    starts[1:] = values[order][1:] != values[order][:-1]
+    first = np.empty(len(order), dtype=np.int64)
+    first[order] = owners[order][starts][np.cumsum(starts) - 1]
+    return first
+
+
+def with_known(keys: np.ndarray, owners: pa.Array, known_owners: np.ndarray, known: pa.ListArray, names: list[str], **more: np.ndarray) -> pa.RecordBatch:
+    """Rows to be matched by key, then one row per owner with the list of what is known of it already."""
+    n, m = len(keys), len(known)
+    columns = [pa.concat_arrays([pa.array(keys, pa.int64()), pa.array(known_owners, pa.int64())])]
+    columns.append(pa.concat_arrays([owners.cast(pa.int64()), pa.array(known_owners, pa.int64())]))
+    columns += [pa.concat_arrays([pa.array(v, pa.int64()), pa.nulls(m, pa.int64())]) for v in more.values()]
+    columns.append(pa.concat_arrays([pa.nulls(n, pa.list_(pa.int64())), known.cast(pa.list_(pa.int64()))]))
+    return pa.RecordBatch.from_arrays(columns, names=names)
