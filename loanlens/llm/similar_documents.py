@@ -26,6 +26,9 @@ _TOKEN_SHIFT = np.uint64(16)
 BLOCK_SETS = 1000
 BLOCK_TOKENS = 2_000_000
 
+# Lists of at most this many ids are sent to every task; longer ones are joined by shuffle.
+BROADCAST_IDS = 2_000_000
+
 
 def _shingle_sets(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Row and token of every distinct shingle, and size and id of every row's set; equal sets have equal ids."""
@@ -50,56 +53,64 @@ def document_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id bigint, n bigint, set bigint")
 
 
-def shared_shingles(docs: DataFrame, width: int) -> DataFrame:
-    """The shingles that each set has in common with any other set: set, token.
+def _least_common(size: Column, percent: int) -> Column:
+    """Shingles that a set of this size has in common with any set that is alike enough."""
+    return F.floor((size * percent + 99) / 100)
+
+
+def lonely_shingles(docs: DataFrame, width: int, sampled: int) -> DataFrame:
+    """How many of each set's sampled shingles no other set has: set, lonely.
 
-    Tasks look at some documents at a time.  A shingle found in several sets there
-    is known to be shared and is sent on as one notice, so that a shingle of a
-    third of all documents gives few rows; others are matched by shuffle.
+    Sampled are shingles whose hash has a remainder below ``sampled`` by 64, the
+    same ones in every set.  Tasks look at some documents at a time; a shingle
+    found in several sets there is known to be shared, and one notice of it is
+    sent on, so that a shingle of a third of all documents gives few rows.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches, "text"):
             rows, tokens, _, ids = _shingle_sets(batch, width)
             _, first = np.unique(ids, return_index=True)
-            keep = np.isin(rows, first)
+            keep = np.isin(rows, first) & ((tokens & 63) < sampled)
             sets, tokens = ids[rows[keep]], tokens[keep]
             distinct, at, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-            known = counts[at] > 1
-            notices = distinct[counts > 1]
-            spread = words.mix(tokens[known].view(np.uint64) ^ sets[known].view(np.uint64)).view(np.int64)
-            alone, n_known = int((~known).sum()), int(known.sum())
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate([tokens[~known], notices, spread]), pa.int64()),
-                    pa.array(np.concatenate([sets[~known], notices, sets[known]]), pa.int64(), mask=np.repeat([False, True, False], [alone, len(notices), n_known])),
-                    pa.array(np.concatenate([tokens[~known], notices, tokens[known]]), pa.int64(), mask=np.repeat([True, True, False], [alone, len(notices), n_known])),
-                ],
-                names=["key", "set", "token"],
-            )
+            alone, notices = counts[at] == 1, distinct[counts > 1]
+            owners = pa.concat_arrays([pa.array(sets[alone], pa.int64()), pa.nulls(len(notices), pa.int64())])
+            yield pa.RecordBatch.from_arrays([owners, pa.array(np.concatenate([tokens[alone], notices]), pa.int64())], names=["set", "token"])
 
-    same = Window.partitionBy("key")
-    matched = docs.mapInArrow(run, "key bigint, set bigint, token bigint").select(
-        "set",
-        F.coalesce("token", "key").alias("token"),
-        (F.col("token").isNotNull() | (F.min("set").over(same) < F.max("set").over(same)) | (F.count("*").over(same) > F.count("set").over(same))).alias("shared"),
-    )
-    return matched.where("shared AND set IS NOT NULL").select("set", "token")
+    same = Window.partitionBy("token")
+    # A set met in several tasks sends the shingle as often; its rows count as one together.
+    one_set = (F.min("set").over(same) == F.max("set").over(same)) & (F.count("*").over(same) == F.count("set").over(same))
+    rows = docs.mapInArrow(run, "set bigint, token bigint").select("set", F.when(one_set, 1 / F.count("*").over(same)).alias("part"))
+    return rows.where("part IS NOT NULL").groupBy("set").agg(F.sum("part").alias("lonely"))
 
 
-def _least_common(size: Column, percent: int) -> Column:
-    """Shingles that a set of this size has in common with any set that is alike enough."""
-    return F.floor((size * percent + 99) / 100)
+def comparable_sets(docs: DataFrame, sizes: DataFrame, width: int, percent: int) -> DataFrame:
+    """Sets that can be alike another one, with their shared shingles from rare to frequent: set, n, tokens, prefix.
 
+    Such a set has at most ``100 - percent`` of 100 shingles to itself.  Half of
+    all shingles (at 75 percent) show that for nearly all sets that are unlike any
+    other; only the rest is looked at in full.
+    """
+    lonely = lonely_shingles(docs, width, min(64, -(-128 * (100 - percent) // 100)))
+    spare = F.col("n") - _least_common(F.col("n"), percent)
+    left = sizes.join(lonely, "set", "left").where(F.coalesce("lonely", F.lit(0.0)) < spare + 0.5)
+    ids = left.select(F.col("first_id").alias("doc_id")).checkpoint()
+    few = ids.count() <= BROADCAST_IDS
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in words.slices(batches, "text"):
+            rows, tokens, sizes, sets = _shingle_sets(batch, width)
+            kept, lists = words.grouped(rows, tokens)
+            yield pa.RecordBatch.from_arrays([pa.array(sets[kept]), pa.array(sizes[kept], pa.int64()), lists], names=["set", "n", "tokens"])
 
-def comparable_sets(shared: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """Sets that can be alike another one, with their shared shingles from rare to frequent: set, n, tokens, prefix."""
-    enough = F.size("tokens") >= _least_common(F.col("n"), percent)
-    candidates = shared.groupBy("set").agg(F.collect_set("token").alias("tokens")).join(sizes, "set").where(enough).checkpoint()
+    again = docs.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi").mapInArrow(run, "set bigint, n bigint, tokens array<bigint>")
+    candidates = again.groupBy("set").agg(F.first("n").alias("n"), F.first("tokens").alias("tokens")).checkpoint()
     tokens = candidates.select("set", "n", F.explode("tokens").alias("token"))
     holders = tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
     ranked = tokens.join(holders, "token").groupBy("set", "n").agg(F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("ranked"))
-    found = ranked.select("set", "n", F.transform("ranked", lambda x: x["token"]).alias("tokens")).where(enough)
+    found = ranked.select("set", "n", F.transform("ranked", lambda x: x["token"]).alias("tokens"))
+    found = found.where(F.size("tokens") >= _least_common(F.col("n"), percent))
     prefix = F.slice("tokens", F.lit(1), (F.size("tokens") - _least_common(F.col("n"), percent) + 1).cast("int"))
     return found.withColumn("prefix", prefix).checkpoint()
 
@@ -188,14 +199,13 @@ def similar_documents(docs: DataFrame, percent: int = 75, shingle_words: int = 5
     lower case), or its whole text if that is shorter.  Documents link if their
     sets have ``percent`` of all their shingles in common; ``component_id`` is the
     smallest id that links reach.  Documents without words link with nothing.
-    Repeated rows repeat; rows with a NULL id take part in links, and have a NULL
-    component if no row that they reach has an id.
+    Repeated rows repeat; rows with a NULL id link with nothing.
     """
     scratch.checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    of_document = document_sets(docs, shingle_words).checkpoint()
+    of_document = document_sets(docs, shingle_words).withColumn("set", F.when(F.col("doc_id").isNotNull(), F.col("set"))).checkpoint()
     sizes = of_document.where("set IS NOT NULL").groupBy("set").agg(F.first("n").alias("n"), F.min("doc_id").alias("first_id"))
-    sets = comparable_sets(shared_shingles(docs, shingle_words), sizes.select("set", "n"), percent)
+    sets = comparable_sets(docs.where("doc_id IS NOT NULL"), sizes, shingle_words, percent)
     joined = connected_components(set_links(sets, percent)).withColumnRenamed("node", "set")
     labelled = sizes.join(joined, "set", "left").select("set", "first_id", F.coalesce("component", "set").alias("component"))
     first_ids = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
