@@ -258,25 +258,21 @@ def status_transitions(loans: DataFrame) -> DataFrame:
     A loan's status at a period is its smallest status text there (NULL only
     when all its rows have none), so repeated or conflicting rows of one loan
     and period count once.  The previous period is the last day of the month
-    before.  Each side has one row per (loan, period), so the join on those two
-    keys pairs rows one to one: no hot key, no pairs multiplying within a group.
+    before; a loan has one row per period by then, so its sequence is short.
     """
     per_period = (
         loans.where(F.col("loan_number").isNotNull() & F.col("end_of_period").isNotNull())
         .groupBy("loan_number", "end_of_period")
-        .agg(F.min("loan_status").alias("status"))
+        .agg(F.min("loan_status").alias("to_status"))
     )
-    current = per_period.select(
-        "loan_number",
+    periods = Window.partitionBy("loan_number").orderBy("end_of_period")
+    moved = per_period.select(
         "end_of_period",
-        F.last_day(F.add_months("end_of_period", -1)).alias("previous_period"),
-        F.col("status").alias("to_status"),
-    )
-    previous = per_period.select(
-        "loan_number", F.col("end_of_period").alias("previous_period"), F.col("status").alias("from_status")
-    )
-    moved = current.join(previous, ["loan_number", "previous_period"]).where(
-        ~F.col("from_status").eqNullSafe(F.col("to_status"))
+        F.lag("end_of_period").over(periods).alias("previous_period"),
+        F.lag("to_status").over(periods).alias("from_status"),
+        "to_status",
+    ).where(
+        (F.col("previous_period") == F.last_day(F.add_months("end_of_period", -1))) & ~F.col("from_status").eqNullSafe(F.col("to_status"))
     )
     return moved.groupBy("end_of_period", "from_status", "to_status").agg(F.count("*").alias("loans"))
 

@@ -18,7 +18,8 @@ from loanlens.operators import keys, reports
 from loanlens.operators.statement import apply_statement_schema, clean_statement, parse_failures
 from loanlens.plans.cleaning_sql import clean_select, column_list, typed_sql
 from loanlens.sinks import layouts
-from loanlens.sources.tables import read_clean, read_table, spread
+from loanlens.sinks.files import write_parquet
+from loanlens.sources.tables import read_clean, read_table
 
 HISTORY = "loan_history"
 SNAPSHOT = "loan_snapshot"
@@ -29,7 +30,9 @@ RELOAD_COUNTRIES = ["India", "Nepal"]
 
 def clean_statement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history as typed, trimmed loan rows, one per input row."""
-    return clean_statement(spread(read_table(spark, tables_dir, HISTORY)))
+    path = scratch.new_folder(spark, "clean-statement")
+    write_parquet(read_clean(spark, tables_dir, HISTORY), path)
+    return spark.read.parquet(path)
 
 
 def apply_statement_schema_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,7 +42,7 @@ def apply_statement_schema_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def statement_parse_failures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per typed column of the history: values present and values that could not be read."""
-    return parse_failures(spread(read_table(spark, tables_dir, HISTORY)))
+    return parse_failures(read_table(spark, tables_dir, HISTORY))
 
 
 def deduplicate_statement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,7 +120,7 @@ def country_scorecard_by_period_job(spark: SparkSession, tables_dir: str) -> Dat
 
 def loan_status_transitions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status changes between consecutive month-end periods of the history, counted per period."""
-    return reports.status_transitions(_distinct_history(spark, tables_dir))
+    return reports.status_transitions(read_clean(spark, tables_dir, HISTORY))
 
 
 def arrears_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,7 +131,7 @@ def arrears_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def disbursement_pace_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per region and loan type of the history: months from board approval to full disbursement."""
-    return reports.disbursement_pace(_distinct_history(spark, tables_dir))
+    return reports.disbursement_pace(read_clean(spark, tables_dir, HISTORY))
 
 
 def partition_count_guard_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.sources import topics as topic_source
+from loanlens.sources.tables import table_path
 from loanlens.streaming import topics
 
 MESSAGES = "loan_messages"
@@ -17,7 +18,7 @@ MESSAGES = "loan_messages"
 
 def replay_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored topic records as a stream."""
-    return topic_source.replay(spark, tables_dir, f"{MESSAGES}.parquet")
+    return topic_source.replay(spark, table_path(tables_dir, MESSAGES))
 
 
 def decode_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from loanlens.operators.filters import negative_dues
 from loanlens.operators.statement import clean_statement, null_counts
 from loanlens.plans.cleaning_sql import clean_select
 from loanlens.sinks import files
-from loanlens.sources.tables import read_clean, spread
+from loanlens.sources.tables import read_clean
 
 SNAPSHOT = "loan_snapshot"
 
@@ -112,7 +112,7 @@ def snapshot_report_exports(
     and the number of rows written.
     """
     mode = "overwrite" if overwrite else "errorifexists"
-    loans = clean_statement(spread(spark.read.parquet(snapshot_path))).cache()
+    loans = clean_statement(spark.read.parquet(snapshot_path)).cache()
     try:
         written = []
         for name, build in REPORTS.items():

@@ -7,6 +7,8 @@ inside quoted fields.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,14 +47,31 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", header: boo
     df.write.mode(mode).options(**EXACT_CSV).option("header", str(header).lower()).csv(path)
 
 
+def _is_text(field: T.StructField) -> bool:
+    return isinstance(field.dataType, T.StringType)
+
+
 def write_delimited(df: DataFrame, path: str, mode: str = "errorifexists", options: dict | None = None) -> None:
-    """Header-less text separated by \\x01 (or the ``sep`` in ``options``), one record per line."""
-    df.write.mode(mode).options(**{**HIVE_TEXT, **(options or {})}).csv(path)
+    """Header-less text separated by \\x01 (or the ``sep`` in ``options``), one record per line.
+
+    A backslash in a text is doubled, so that the text ``\\N`` differs from NULL.
+    """
+    escaped = [F.replace(f"`{f.name}`", F.lit("\\"), F.lit("\\\\")).alias(f.name) if _is_text(f) else F.col(f"`{f.name}`") for f in df.schema]
+    df.select(*escaped).write.mode(mode).options(**{**HIVE_TEXT, **(options or {})}).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, options: dict | None = None) -> DataFrame:
-    """Reads text written by ``write_delimited`` with the given column names and types."""
-    return spark.read.schema(schema).options(**{**HIVE_TEXT, **(options or {})}).csv(path)
+    """Reads text written by ``write_delimited`` with the given column names and types; empty text stays empty."""
+    settings = {**HIVE_TEXT, **(options or {})}
+    lines = spark.read.option("lineSep", "\n").text(path)
+    fields = lines.select(F.split("value", re.escape(settings["sep"]), -1).alias("fields"))
+
+    def value(i: int, field: T.StructField):
+        raw = F.get("fields", F.lit(i))
+        known = F.when(raw != settings["nullValue"], raw)
+        return (F.replace(known, F.lit("\\\\"), F.lit("\\")) if _is_text(field) else known.cast(field.dataType)).alias(field.name)
+
+    return fields.select(*[value(i, f) for i, f in enumerate(schema.fields)])
 
 
 def write_report(df: DataFrame, path: str, fmt: str, mode: str = "errorifexists") -> None:
@@ -72,7 +91,7 @@ def read_report(spark: SparkSession, path: str, fmt: str, schema: T.StructType)
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return spark.read.schema(schema).options(**EXACT_CSV).csv(path)
+        return spark.read.schema(schema).options(**EXACT_CSV, multiLine="true", lineSep="\n").csv(path)
     if fmt == "json":
         return spark.read.schema(schema).json(path)
     raise ValueError(f"unknown report format {fmt!r}")

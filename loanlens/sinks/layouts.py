@@ -122,12 +122,18 @@ def save_bucketed(
     """Saves a catalog table hashed into ``buckets`` buckets on ``bucket_column``.
 
     All rows of one bucket value land in one bucket, so later grouping or
-    joining on it needs no shuffle.
+    joining on it needs no shuffle.  Rows are brought together by partition and
+    bucket value first, so the number of files follows these values, not the
+    tasks that read the input.  Partitions are named after a copy of each column,
+    ``<name>_partition``: directories cannot tell empty text from NULL.
     """
-    writer = df.write.mode(mode).format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.bucketBy(buckets, bucket_column).sortBy(bucket_column).saveAsTable(table)
+    partition_by = partition_by or []
+    copies = {f"{c}_partition": F.when(F.col(c) == "", "(empty)").otherwise(F.col(c)) for c in partition_by}
+    writer = _rebalanced(df.withColumns(copies) if copies else df, [*partition_by, bucket_column]).write.mode(mode).format("parquet")
+    if copies:
+        writer = writer.partitionBy(*copies)
+    with session_settings(df.sparkSession, PARTITIONED_WRITE):
+        writer.bucketBy(buckets, bucket_column).sortBy(bucket_column).saveAsTable(table)
 
 
 def create_loan_tables(spark: SparkSession, database: str, history: str = "history_loans", latest: str = "latest_loans") -> None:

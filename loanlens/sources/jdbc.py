@@ -8,6 +8,7 @@ disjoint predicates, one of which also takes the NULLs.
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,13 +69,25 @@ def split_predicates(column: str, cut_points: list, quote: str = '"') -> list[st
 
 
 def even_cut_points(lo, hi, parts: int) -> list:
-    """``parts - 1`` cut points spreading [lo, hi] evenly; works for numbers, dates and timestamps."""
+    """``parts - 1`` cut points spreading [lo, hi] evenly; works for numbers, dates, timestamps and ASCII text."""
     if lo is None or hi is None or parts <= 1:
         return []
+    if isinstance(lo, str):
+        # Texts are spread by what follows their common beginning.
+        common = len(os.path.commonprefix([lo, hi]))
+        first, last = (int.from_bytes(x[common : common + 4].encode("ascii", "replace").ljust(4, b" ")) for x in (lo, hi))
+        cuts = (int(first + (last - first) * i / parts).to_bytes(4) for i in range(1, parts))
+        texts = (lo[:common] + "".join(chr(min(max(b, 32), 126)) for b in cut) for cut in cuts)
+        return sorted(set(texts))
     step = (hi - lo) / parts
     return [lo + step * i for i in range(1, parts)]
 
 
+def identifier_quote(url: str) -> str:
+    """What encloses column names: MySQL reads double quotes as text."""
+    return "`" if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
+
+
 def read_split_by(
     spark: SparkSession,
     url: str,
@@ -83,9 +96,9 @@ def read_split_by(
     num_partitions: int = 5,
     properties: dict | None = None,
 ) -> DataFrame:
-    """Reads ``table`` in ``num_partitions`` disjoint parts on ``column``, NULLs included."""
+    """Reads ``table`` in up to ``num_partitions`` disjoint parts on ``column``, NULLs included."""
     lo, hi = column_bounds(spark, url, table, column, properties)
-    preds = split_predicates(column, even_cut_points(lo, hi, num_partitions))
+    preds = split_predicates(column, even_cut_points(lo, hi, num_partitions), identifier_quote(url))
     return spark.read.jdbc(url, table, predicates=preds, properties=properties or {})
 
 

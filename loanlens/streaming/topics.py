@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -19,12 +19,8 @@ from loanlens.streaming import runs
 INPUT_TOPICS = ["test_read", "test_read2"]
 RELAY_TOPIC = "test_read3"
 
-# State partitions of the per-topic window counts: two topics times the open windows.
-WINDOW_STATE_PARTITIONS = 4
-
-# A double-quoted CSV field, doubled quotes inside; written without nested
-# repetition so long fields do not deepen the regex stack.
-QUOTED_FIELD = '"[^"]*+(?:""[^"]*+)*+"'
+# A field after its comma: runs without quotes and commas, and quoted runs, of which the last may lack its end.
+FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 
 
 def decode_messages(stream: DataFrame) -> DataFrame:
@@ -77,10 +73,11 @@ def start_topic_sink(records: DataFrame, servers: str, topic: str, checkpoint: s
     )
 
 
-def field_count(value) -> F.Column:
-    """Number of CSV fields in a line: commas outside quoted fields, plus one."""
-    unquoted = F.regexp_replace(value, QUOTED_FIELD, "")
-    return F.size(F.split(unquoted, ",", -1))
+def split_fields(line: Column) -> Column:
+    """The fields of a CSV line, split at commas outside double quotes; quoted fields without their quotes."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), F.lit(1))
+    bare = F.transform(fields, lambda x: F.when(x == '""', "").when(F.startswith(x, F.lit('"')), F.regexp_replace(x, '"("?)', "$1")).otherwise(x))
+    return bare
 
 
 OUTCOME = "outcome"
@@ -99,25 +96,18 @@ def classify_statement_lines(stream: DataFrame) -> DataFrame:
     source once and write both.
     """
     text = F.col("value").cast("string")
-    decoded = stream.select("topic", "offset", text.alias("value"))
-    fields = F.from_csv(F.col("value"), S.RAW_STATEMENT.simpleString(), {"escape": '"', "mode": "PERMISSIVE"})
-    first = F.trim(F.substring_index(F.col("value"), ",", 1))
-    readable = F.coalesce(
-        F.col("value").isNotNull()
-        & (F.col("value") != "")
-        & (F.regexp_replace(first, '"', "") != S.HEADER_FIRST_FIELD)
-        & (field_count(F.col("value")) == len(S.STATEMENT_COLUMNS)),
-        F.lit(False),
-    )
-    marked = decoded.select("topic", "offset", "value", readable.alias("_readable"))
-    ok = F.col("_readable")
-    parsed = marked.select(
-        "topic", "offset", "value", "_readable", F.when(ok, fields).alias("_fields")
+    decoded = stream.select("topic", "offset", text.alias("value"), F.regexp_replace(text, r"\r\z", "").alias("_line"))
+    marked = decoded.select("topic", "offset", "value", "_line", split_fields(F.col("_line")).alias("_fields"))
+    readable = (
+        (F.col("_line") != "")
+        & (F.trim(F.get("_fields", F.lit(0))) != S.HEADER_FIRST_FIELD)
+        & (F.size("_fields") == len(S.STATEMENT_COLUMNS))
     )
-    split = parsed.select(
+    ok = F.coalesce(readable, F.lit(False))
+    split = marked.select(
         "topic",
         "offset",
-        *[F.col(f"_fields.{c}").alias(c) for c in S.STATEMENT_COLUMNS],
+        *[F.when(ok, F.get("_fields", F.lit(i))).alias(c) for i, c in enumerate(S.STATEMENT_COLUMNS)],
         F.when(~ok, F.col("value")).alias("value"),
         F.when(ok, F.lit(PARSED)).otherwise(F.lit(QUARANTINED)).alias(OUTCOME),
     )
@@ -177,7 +167,7 @@ def run_window_counts(spark: SparkSession, source: DataFrame, work_dir: str | No
     """Counts records per topic window in append mode; returns the closed windows."""
     out, ck = _dirs(spark, "topic-windows", work_dir)
     counts = topic_window_counts(of_topics(source, INPUT_TOPICS))
-    runs.run_to_end(runs.start_append(counts, out, ck, partitions=WINDOW_STATE_PARTITIONS))
+    runs.run_to_end(runs.start_append(counts, out, ck))
     return spark.read.schema(TOPIC_WINDOW_SCHEMA).parquet(out)
 
 
@@ -258,7 +248,6 @@ def run_fan_out(spark: SparkSession, source: DataFrame, work_dir: str | None = N
             os.path.join(base, name),
             os.path.join(base, f"{name}-checkpoint"),
             fmt=fmt,
-            partitions=WINDOW_STATE_PARTITIONS if name == "window_counts" else None,
         )
         for name, (df, fmt, _) in sinks.items()
     }

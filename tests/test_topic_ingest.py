@@ -21,7 +21,7 @@ def expected_rows(folder: str):
     for topic, offset, value in zip(*[table.column(c).to_pylist() for c in ["topic", "offset", "value"]]):
         if value is None:
             continue
-        text = value.decode("utf-8")
+        text = value.decode("utf-8").removesuffix("\r")
         if text == "":
             continue
         fields = split_fields(text)
@@ -56,6 +56,24 @@ def test_quarantine_reasons(spark):
     assert got[0]["interest_rate"] == 1.0
 
 
+def test_ingest_headers_quotes_and_line_ends(spark):
+    # Made-up record values for the test: a quoted header, and one good line with and without a carriage return.
+    good = ",".join(["3/31/2020", "IBRD00001", "Asia", "IN", "India", 'Dam "A, B" x'] + ["1"] * 26 + ["1/2/2020"])
+    values = ['" End of Period ",' + ",".join(["x"] * 32), good, good + "\r", "\r"]
+    df = spark.createDataFrame([("t", i, v.encode()) for i, v in enumerate(values)], "topic string, offset bigint, value binary")
+    rows, quarantine = topics.parse_statement_lines(df)
+    assert sorted(r["offset"] for r in quarantine.collect()) == [0, 3]
+    one, other = sorted(rows.collect(), key=lambda r: r["offset"])
+    assert one["borrower"] == 'Dam "A, B" x'
+    assert one[2:] == other[2:]
+
+
+def test_replay_reads_a_folder_of_part_files(spark, tmp_path):
+    table = spark.read.parquet(os.path.join(tables_dir("sf0.001"), "loan_messages.parquet"))
+    table.repartition(3).write.parquet(str(tmp_path / "loan_messages.parquet"))
+    assert P.decode_messages_job(spark, str(tmp_path)).count() == table.count() > 0
+
+
 def test_fan_out_runs_three_sinks(spark):
     folder = tables_dir("sf0.01")
     counts = {r["sink"]: r["rows"] for r in P.topic_fan_out_job(spark, folder).collect()}
