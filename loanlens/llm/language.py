@@ -47,10 +47,14 @@ def _letters(word: str) -> str:
     return word if word.isalpha() else "".join(filter(str.isalpha, word))
 
 
+def _append_letter(total: np.ndarray, letter: np.ndarray) -> np.ndarray:
+    return total * np.uint64(0x9E3779B97F4A7C15) + letter + np.uint64(1)
+
+
 def _hash_codes(codes: np.ndarray) -> np.ndarray:
     total = np.zeros(len(codes), dtype=np.uint64)
     for k in range(codes.shape[1]):
-        total = total * np.uint64(0x9E3779B97F4A7C15) + codes[:, k] + np.uint64(1)
+        total = _append_letter(total, codes[:, k])
     return words.mix(total)
 
 
@@ -142,10 +146,13 @@ def word_scores(model: PieceModel, texts: list[str]) -> np.ndarray:
         codes = _codes(stretches, length)
         # forward[k]: probability of the first k letters over all their segmentations.
         forward = [np.ones((len(rows), len(model.languages)))]
+        # pieces[k]: the letters from k up to the current end, not yet mixed into a hash.
+        pieces = np.zeros((length, len(rows)), dtype=np.uint64)
         for end in range(1, length + 1):
             total = forward[end - 1] * model.unknown
             for start in range(max(0, end - model.longest), end):
-                hashes = _hash_codes(codes[:, start:end])
+                pieces[start] = _append_letter(pieces[start], codes[:, end - 1])
+                hashes = words.mix(pieces[start])
                 at = np.minimum(np.searchsorted(model.piece_hashes, hashes), len(model.piece_hashes) - 1)
                 hit = np.flatnonzero(model.piece_hashes[at] == hashes)
                 total[hit] += forward[start][hit] * model.probabilities[at[hit]]
