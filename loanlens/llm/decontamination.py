@@ -17,6 +17,9 @@ from loanlens.llm import words
 # Compared places of a run of words; a replaced word at any other place does not hide the run.
 MASKS = ("1110100110011", "1101100011101", "1011010111001")
 
+# Bytes of text compared at a time.
+SLICE_BYTES = 1 << 21
+
 SCHEMA = "doc_id bigint, item_id bigint, first_word bigint, n_words bigint, n_equal bigint"
 
 
@@ -132,7 +135,7 @@ def benchmark_overlaps(
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             block = shared.value
-            for batch in words.slices(batches, "text"):
+            for batch in words.slices(batches, "text", SLICE_BYTES):
                 tokens, offsets = words.word_hashes(batch["text"], lower=True, separators=words.MARKS)
                 ids = batch["doc_id"].to_pylist()
                 found = [(ids[row], block.item_ids[item], *rest) for row, item, *rest in _find(block, tokens, offsets, least_words)]
@@ -155,14 +158,15 @@ def without_overlaps(
     def against(docs: DataFrame, block: ItemBlock) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in words.slices(batches, "text"):
+        @F.arrow_udf("boolean")
+        def is_clean(texts: pa.Array) -> pa.Array:
+            clean = [np.zeros(0, dtype=bool)]
+            for batch in words.slices(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), "text", SLICE_BYTES):
                 tokens, offsets = words.word_hashes(batch["text"], lower=True, separators=words.MARKS)
-                clean = np.ones(batch.num_rows, dtype=bool)
-                clean[[row for row, *_ in _find(shared.value, tokens, offsets, least_words)]] = False
-                yield batch.select(["row", "text"]).filter(pa.array(clean))
+                found = [row for row, *_ in _find(shared.value, tokens, offsets, least_words)]
+                clean.append(~np.isin(np.arange(batch.num_rows), found))
+            return pa.array(np.concatenate(clean))
 
-        rows = docs.select(F.struct("*").alias("row"), F.col(text).cast("string").alias("text"))
-        return rows.mapInArrow(run, rows.schema).select("row.*")
+        return docs.where(is_clean(F.col(text).cast("string")))
 
     return reduce(against, item_blocks(benchmark, items_at_once, item_id, item_text), docs)

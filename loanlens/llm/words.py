@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute
 
 # Bytes hashed at a time; bounds the memory of the 8-byte arrays below.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 _U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15 | 1
