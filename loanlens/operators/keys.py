@@ -84,22 +84,22 @@ def _sort_key(columns: list[str]) -> list[Column]:
     ]
 
 
-def latest_row_per_key(df: DataFrame, key: str, period: str) -> DataFrame:
-    """Each key's row at its greatest ``period``; ties go to the row that is smallest
-    comparing all columns left to right, NULL after any value.
+def one_row_per_key(df: DataFrame, keys: list[str], latest: str | None = None) -> DataFrame:
+    """One row for each combination of ``keys``: that with the greatest ``latest``, if given;
+    ties go to the row that is smallest comparing all columns left to right, NULL after any value.
 
-    Rows with a NULL key or period are ignored.  This is one aggregation with a
-    struct minimum, so it combines map-side and a hot key does not gather its
-    rows in one task.
+    Rows with NULL in a key or in ``latest`` are ignored.  This is one aggregation
+    with a struct minimum, so it combines map-side and a hot key does not gather
+    its rows in one task.
     """
     cols = df.columns
-    pick = F.struct(
-        F.negative(F.unix_date(F.col(period))).alias("p"),
-        *_sort_key(cols),
-    )
-    best = (
-        df.where(F.col(key).isNotNull() & F.col(period).isNotNull())
-        .groupBy(key)
-        .agg(F.min(pick).alias("best"))
-    )
+    first = [F.negative(F.unix_date(F.col(latest))).alias("p")] if latest else []
+    for c in keys + ([latest] if latest else []):
+        df = df.where(F.col(c).isNotNull())
+    best = df.groupBy(*keys).agg(F.min(F.struct(*first, *_sort_key(cols))).alias("best"))
     return best.select([F.col(f"best.k{i}.v").alias(c) for i, c in enumerate(cols)])
+
+
+def latest_row_per_key(df: DataFrame, key: str, period: str) -> DataFrame:
+    """Each key's row at its greatest ``period``; see ``one_row_per_key``."""
+    return one_row_per_key(df, [key], latest=period)
