@@ -58,3 +58,6 @@ def test_benchmark_passage_with_replaced_words(spark):
     found = {(r["doc_id"], r["item_id"]): r["n_equal"] for r in decontamination.benchmark_overlaps(docs, benchmark, items_at_once=1).collect()}
     assert found.keys() == {(0, 7), (1, 7)} and found[0, 7] == 40
     assert sorted(r["doc_id"] for r in decontamination.without_overlaps(docs, benchmark).collect()) == [2, 3, 4]
+    wide = docs.selectExpr("*", "doc_id AS item_id", "NULL AS row").unionByName(docs.selectExpr("*", "doc_id AS item_id", "NULL AS row"))
+    left = decontamination.without_overlaps(wide, benchmark, items_at_once=1)
+    assert left.columns == wide.columns and sorted(r["item_id"] for r in left.collect()) == [2, 2, 3, 3, 4, 4]
