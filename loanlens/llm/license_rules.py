@@ -32,7 +32,7 @@ SENTENCES = [
     ("bsd-4-clause", "advertising materials", r"all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
     ("gpl", "free software you can", r"is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
     ("gpl-3", "free copyleft license", r"the gnu general public license is a free copyleft license for software and other kinds of works"),
-    ("gpl-2", "foundation s general", r"the licenses for most software are designed to take away your freedom to share and change it"),
+    ("gpl-2", "take away your freedom", r"the licenses for most software are designed to take away your freedom to share and change it"),
     ("gpl", "everyone is permitted", r"everyone is permitted to copy and distribute verbatim copies of this license document but changing it is not allowed"),
     ("lgpl", "free software you can", r"is free software you can redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license"),
     ("agpl", "free software you can", r"is free software you can redistribute it and or modify it under the terms of the gnu affero general public license"),
@@ -47,10 +47,11 @@ SENTENCES = [
     ("wtfpl", "you just do what", r"you just do what the fuck you want to"),
     ("zlib", "altered source versions", r"altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
     ("boost", "boost software license", r"distributed under the boost software license version 1 0"),
-    ("artistic", "artistic license", r"under the same terms as perl itself|the intent of this document is to state the conditions under which .{0,60}may be copied"),
+    ("artistic", "perl itself", r"under the same terms as perl itself"),
+    ("artistic", "the intent of this document", r"the intent of this document is to state the conditions under which .{0,60}may be copied"),
     ("ofl", "open font license", r"this font software is licensed under the sil open font license"),
     ("python", "psf is making", r"psf is making python available to licensee on an as is basis"),
-    ("ms-pl", "microsoft public license", r"this license governs use of the accompanying software if you use the software you accept this license"),
+    ("ms-pl", "governs use of", r"this license governs use of the accompanying software if you use the software you accept this license"),
     ("public-domain", "public domain", r"(?:dedicated to|placed in(?:to)?|released (?:in)?to|is in) the public domain"),
     ("proprietary", "all rights reserved", r"(?:copyright (?:c )?(?:\w+ ){0,8})?all rights reserved"),
     ("proprietary", "confidential", r"(?:proprietary and confidential|confidential and proprietary)"),
@@ -60,7 +61,8 @@ SENTENCES = [
 
 # Names of licences: label, a literal part, the name's forms, and its short identifier if it has one.
 NAMES = [
-    ("mit", "mit", r"(?:mit(?: x11)?|expat)(?: open source)? licen[cs]e", "mit"),
+    ("mit", "mit", r"mit(?: x11)?(?: open source)? licen[cs]e", "mit"),
+    ("mit", "expat", r"expat(?: open source)? licen[cs]e", ""),
     ("mit-0", "no attribution", r"mit no attribution(?: licen[cs]e)?", "mit 0"),
     ("x11", "x11", r"x11 licen[cs]e", "x11"),
     ("isc", "isc", r"isc licen[cs]e", "isc"),
@@ -122,13 +124,14 @@ NAMES = [
     ("qpl", "q public", r"q public licen[cs]e(?: (?:version )?1 0)?", "qpl 1 0"),
     ("wtfpl", "public licen", r"do what the fuck you want to public licen[cs]e", "wtfpl"),
     ("unlicense", "unlicense", r"(?:the )?unlicense", "unlicense"),
-    ("odbl", "open database", r"open (?:data commons )?(?:open )?database licen[cs]e(?: v?1 0)?", "odbl 1 0"),
+    ("odbl", "database licen", r"open (?:data commons )?(?:open )?database licen[cs]e(?: v?1 0)?", "odbl 1 0"),
     ("odc-by", "open data commons", r"open data commons attribution licen[cs]e(?: v?1 0)?", "odc by 1 0"),
     ("pddl", "public domain dedication", r"(?:open data commons )?public domain dedication and licen[cs]e", "pddl 1 0"),
     ("ogl", "open government", r"open government licen[cs]e(?: v?[123] 0)?", "ogl uk 3 0"),
     ("cdla", "community data", r"community data licen[cs]e agreement(?: (?:permissive|sharing))?", "cdla permissive 2 0"),
     ("openrail", "rail", r"(?:creativeml |bigscience )?open ?rail(?: [ms])? licen[cs]e", ""),
-    ("cc0", "cc0", r"(?:creative commons )?(?:cc0|cc zero)(?: 1 0)?(?: universal)?(?: licen[cs]e)?", "cc0 1 0"),
+    ("cc0", "cc0", r"(?:creative commons )?cc0(?: 1 0)?(?: universal)?(?: licen[cs]e)?", "cc0 1 0"),
+    ("cc0", "cc zero", r"(?:creative commons )?cc zero(?: 1 0)?(?: universal)?(?: licen[cs]e)?", ""),
     ("cc-by", "cc by", r"cc by(?: [1-4] [05])?(?: licen[cs]e)?", "cc by 4 0"),
     ("cc-by-sa", "cc by sa", r"cc by sa(?: [1-4] [05])?(?: licen[cs]e)?", "cc by sa 4 0"),
     ("cc-by-nd", "cc by nd", r"cc by nd(?: [1-4] [05])?(?: licen[cs]e)?", "cc by nd 4 0"),

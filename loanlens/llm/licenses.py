@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +14,23 @@ from loanlens.llm.text_columns import count_words, let, split_words
 # Runs of letters and digits, and of all characters beyond ASCII.
 LICENSE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-# Texts without any of these hold no signature.
-_TRIGGERS = r"(?i)licen[cs]|copyright|gpl|cc0|\bcc\W|bsd|rights|public|confidential|permission|redistribut|software|charge|version"
+# Texts without any of these hold none of the standard signatures.
+TRIGGERS = (
+    r"licen[cs]|copyright|gpl|cc0|\bcc\W|bsd|rights|public|confidential|permission|redistribut|software|charge|version"
+    r"|commons|attribution|mulan|fuck|perl|copied|unauthorized"
+)
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_PLACE = "struct<first:int,label:string>"
+_SIGNATURE = "struct<keyword:string,pattern:string,rank:int,label:string,certainty:double>"
 _HIT = "struct<first:int,words:int,rank:int,label:string,certainty:double>"
 
 
+def _telling_words(texts: Iterable[str]) -> str:
+    """An expression for the longest word of each text."""
+    return "|".join(sorted({max(text.split(), key=len) for text in texts}))
+
+
 def _on_numbered_words(pattern: str) -> str:
     """The expression for text in which ``#`` and its number stand before every word."""
     numbered = re.sub(r" (\??)", lambda m: r"(?: #\d+ )?" if m[1] else r" #\d+ ", pattern)
@@ -50,7 +61,7 @@ def find_statements(words: Column, signatures: list[Rule]) -> Column:
             )
             for i, r in enumerate(signatures)
         ]
-    )
+    ).cast(f"array<{_SIGNATURE}>")
 
     def hits(numbered: Column) -> Column:
         def of_rule(r: Column) -> Column:
@@ -96,6 +107,7 @@ def license_statements(
     are runs of letters and digits in lower case, counted from 0.  NULL and empty
     texts have no words and no statements; repeated rows repeat; NULL ids stay.
     """
+    triggers = [TRIGGERS if signatures is None else _telling_words(r.keyword for r in signatures), _telling_words(phrases)]
     signatures = rules() if signatures is None else signatures
     text_column = F.col(text).cast("string")
     narrow = docs.select(F.col(doc_id).alias("doc_id"), text_column.alias("text"))
@@ -105,16 +117,16 @@ def license_statements(
             matches = F.regexp_extract_all(numbered, F.lit(_on_numbered_words(phrase)), F.lit(0))
             return F.transform(matches, lambda m: F.struct(_first_word(m).alias("first"), F.lit(label).alias("label")))
 
-        return F.concat(*[of_phrase(phrase, label) for phrase, label in phrases.items()])
+        return F.concat(F.array().cast(f"array<{_PLACE}>"), *[of_phrase(phrase, label) for phrase, label in phrases.items()])
 
     def look(words: Column) -> Column:
         return F.struct(let(_number_words(words), places).alias("places"), find_statements(words, signatures).alias("statements"))
 
     words = split_words(F.translate(F.col("text"), _UPPER, _LOWER), LICENSE_WORD)
-    found = F.when(F.col("text").rlike(_TRIGGERS), let(words, look))
+    found = F.when(F.col("text").rlike("(?i)" + "|".join(filter(None, triggers))), let(words, look))
     return narrow.select("doc_id", count_words(F.col("text"), LICENSE_WORD).alias("n_words"), found.alias("found")).select(
         "doc_id",
         "n_words",
-        F.coalesce("found.places", F.array().cast("array<struct<first:int,label:string>>")).alias("places"),
+        F.coalesce("found.places", F.array().cast(f"array<{_PLACE}>")).alias("places"),
         F.coalesce("found.statements", F.array().cast(f"array<{_HIT}>")).alias("statements"),
     )
