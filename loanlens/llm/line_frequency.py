@@ -61,18 +61,29 @@ def text_statistics(text: Column) -> Column:
     )
 
 
+def _normalised(line: Column) -> Column:
+    """A line in lower case with single spaces; ``line`` is in lower case already."""
+    return F.trim(F.regexp_replace(line, f"[{SPACE}]+", " "))
+
+
 def line_facts(text: Column) -> Column:
     """The lines of a text that have words: hash of the line in lower case with single spaces, and its number of words."""
     lines = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), "\n", -1), lambda line: line.rlike(f"[^{SPACE}]"))
     return F.transform(
         lines,
         lambda line: let(
-            F.trim(F.regexp_replace(line, f"[{SPACE}]+", " ")),
+            _normalised(line),
             lambda x: F.struct(F.xxhash64(x).alias("line"), (F.length(without(x, "^ ")) + 1).alias("words")),
         ),
     )
 
 
+def without_lines(text: Column, gone: Column) -> Column:
+    """The text without the lines whose hashes are in the array ``gone``; all others stay as they are."""
+    kept = F.filter(F.split(text, "\n", -1), lambda line: ~F.array_contains(gone, F.xxhash64(_normalised(F.lower(line)))))
+    return F.array_join(kept, "\n")
+
+
 def _per_host(lines: DataFrame) -> DataFrame:
     return lines.groupBy("host").agg(F.collect_list("line").alias("common"), F.first("documents").alias("documents"))
 
@@ -122,7 +133,8 @@ def judge_documents(
     ``least_documents`` documents and over ``most_share`` of the host's documents,
     counting only documents that are at least half their own text.  A document
     is rejected if fewer than ``least_left`` of its words, or than
-    ``least_words``, are left (``words_left``).
+    ``least_words``, are left (``words_left``).  ``text_left`` is the text without
+    the boilerplate.
 
     NULL and blank texts fail; NULL hosts are one host; repeated rows are judged
     each; NULL ids stay NULL.
@@ -144,9 +156,13 @@ def judge_documents(
         lambda total, x: total + x["words"],
     )
     judged = _with_common(judged, common.select("host", "common")).select(
-        "row", "doc_id", text_statistics(F.col("text")).alias("s"), F.when(F.col("common").isNull(), 0).otherwise(lost).alias("lost")
+        "row",
+        "doc_id",
+        text_statistics(F.col("text")).alias("s"),
+        F.when(F.col("common").isNull(), 0).otherwise(lost).alias("lost"),
+        F.when(F.col("common").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col("common"))).alias("text_left"),
     )
-    judged = judged.select("row", "doc_id", "s.*", (F.col("s.n_words") - F.col("lost")).alias("words_left"))
+    judged = judged.select("row", "doc_id", "s.*", (F.col("s.n_words") - F.col("lost")).alias("words_left"), "text_left")
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     depleted = (F.col("words_left") < least_words) | (F.col("words_left") < least_left * F.col("n_words"))
     return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & ~depleted)
