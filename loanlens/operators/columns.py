@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from loanlens import schema as S
 from loanlens.functions import cleaning as C
-from loanlens.functions.dates import days_between
+from loanlens.functions.dates import date_parts, days_between, utc_date
 from loanlens.functions.numbers import flag, percentage, to_decimal
 from loanlens.functions.text import drop_delimiters as _drop
 
@@ -44,15 +44,15 @@ def strip_time_suffix(df: DataFrame, cols: list[str] = S.DATE_COLUMNS) -> DataFr
 
 
 def timestamp_to_date(df: DataFrame, column: str = "end_of_period", name: str | None = None) -> DataFrame:
-    """Adds the calendar date of a timestamp as ``<column>_date`` (or ``name``)."""
-    return df.withColumn(name or f"{column}_date", F.to_date(F.col(column)))
+    """Adds the UTC calendar date of a timestamp as ``<column>_date`` (or ``name``)."""
+    return df.withColumn(name or f"{column}_date", utc_date(F.col(column)))
 
 
 def with_date_parts(df: DataFrame, column: str = "end_of_period", prefix: str | None = None) -> DataFrame:
     """Adds year, month and day of ``column`` as ``<prefix>_year`` etc. (no prefix: year, month, day)."""
-    d = F.to_date(F.col(column))
+    d = utc_date(F.col(column)) if isinstance(df.schema[column].dataType, T.TimestampType) else F.col(column)
     names = [f"{prefix}_{p}" if prefix else p for p in ("year", "month", "day")]
-    return df.withColumns(dict(zip(names, [F.year(d), F.month(d), F.dayofmonth(d)])))
+    return df.withColumns(dict(zip(names, date_parts(d))))
 
 
 def with_days_between(df: DataFrame, name: str, end: str, start: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens import scratch
@@ -29,9 +29,8 @@ def number_rows(
     every other column, so even a key shared by a large share of the rows is
     split over many tasks and the numbering is deterministic.  The sorted
     partitions are checkpointed to the shared checkpoint folder, so partition
-    boundaries stay fixed; only the per-partition row counts (one number per
-    partition) go to the driver, and the numbering itself is a narrow map:
-    partition offset + position within the partition.
+    boundaries stay fixed.  A row's number is the number of rows in the ranges
+    before its own, a table of one row per range, and its position there.
 
     The number of ranges is the session's shuffle partition count, or
     ``min_ranges`` if larger (callers pass the input's split count, so ranges
@@ -44,21 +43,34 @@ def number_rows(
     keys = [F.col(f"`{c}`").asc_nulls_last() for c in order_by + rest]
     ordered = df.repartitionByRange(ranges, *keys).sortWithinPartitions(*keys)
     fixed = ordered.checkpoint(eager=True)
-    counts = {
-        r["pid"]: r["n"]
-        for r in fixed.groupBy(F.spark_partition_id().alias("pid")).agg(F.count("*").alias("n")).collect()
-    }
-    n_parts = fixed.rdd.getNumPartitions()
-    offsets, total = [], 0
-    for pid in range(n_parts):
-        offsets.append(total)
-        total += counts.get(pid, 0)
-    mono = F.monotonically_increasing_id()
-    pid = F.shiftright(mono, _ROW_BITS)
-    pos = mono.bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), (pid + 1).cast("int"))
-    serial = (offset + pos + F.lit(1)).cast("bigint").alias(name)
-    return fixed.select(serial, *[F.col(f"`{c}`") for c in df.columns])
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        fixed.groupBy(F.spark_partition_id().alias("_range"))
+        .agg(F.count("*").alias("n"))
+        .select("_range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_offset"))
+        .checkpoint()
+    )
+    row = F.monotonically_increasing_id()
+    placed = fixed.select(
+        F.shiftright(row, _ROW_BITS).cast("int").alias("_range"), row.bitwiseAND(F.lit((1 << _ROW_BITS) - 1)).alias("_place"), "*"
+    )
+    serial = (F.col("_offset") + F.col("_place") + 1).alias(name)
+    return placed.join(F.broadcast(offsets), "_range").select(serial, *[F.col(f"`{c}`") for c in df.columns])
+
+
+def assert_numbered(df: DataFrame, key: str) -> None:
+    """Raises unless ``key`` numbers the rows 1..N, rising within each partition of ``df``.
+
+    Each partition's numbers must fill the span after those of the one before, so
+    no row is shuffled; one row per partition is compared.
+    """
+    spans = df.groupBy(F.spark_partition_id().alias("part")).agg(
+        F.min(key).alias("low"), F.max(key).alias("high"), F.count(key).alias("numbered"), F.count("*").alias("n")
+    )
+    previous = F.coalesce(F.lag("high").over(Window.orderBy("low")), F.lit(0))
+    filled = (F.col("low") == previous + 1) & (F.col("high") == previous + F.col("n")) & (F.col("numbered") == F.col("n"))
+    if spans.select(F.coalesce(filled, F.lit(False)).alias("filled")).where("NOT filled").count():
+        raise ValueError(f"{key} does not number the rows without gaps")
 
 
 def key_violations(df: DataFrame, key: str) -> DataFrame:

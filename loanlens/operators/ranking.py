@@ -12,15 +12,17 @@ def top_per_group(df: DataFrame, group: str, value: str, n: int = 20) -> DataFra
     """``group, value, rank`` for rows ranked 1..n by ``value`` descending within each group.
 
     Ties share a rank, so more than n rows can remain; NULL values rank last.
-    Filtering directly on the rank lets Spark cut each group to its top ranks
-    before the shuffle (a partial window group limit), so a hot group does not
-    travel whole.
+    Only the n largest distinct values of a group are ranked, by how many rows
+    hold each; rows then find their value's rank, so neither a hot group nor a
+    value that most of its rows share gathers in one task.
     """
-    w = Window.partitionBy(group).orderBy(F.col(value).desc_nulls_last())
-    return (
-        df.select(group, value, F.rank().over(w).alias("rank"))
-        .where(F.col("rank") <= n)
-    )
+    largest_first = Window.partitionBy("of_group").orderBy(F.col("of_value").desc_nulls_last())
+    held = df.groupBy(F.col(group).alias("of_group"), F.col(value).alias("of_value")).agg(F.count("*").alias("held"))
+    largest = held.withColumn("place", F.row_number().over(largest_first)).where(F.col("place") <= n)
+    rank = F.sum("held").over(largest_first.rowsBetween(Window.unboundedPreceding, 0)) - F.col("held") + 1
+    ranks = largest.select("of_group", "of_value", rank.cast("int").alias("rank")).where(F.col("rank") <= n)
+    same = F.col(group).eqNullSafe(F.col("of_group")) & F.col(value).eqNullSafe(F.col("of_value"))
+    return df.select(group, value).join(ranks, same).select(group, value, "rank")
 
 
 def top_cancelled_countries(loans: DataFrame, k: int = 5) -> DataFrame:

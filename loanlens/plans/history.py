@@ -68,7 +68,7 @@ def load_keyed_history(spark: SparkSession, history_path: str, database: str, ta
     name = f"`{database}`.`{table}`"
     spark.catalog.createTable(f"{database}.{table}", schema=S.KEYED_STATEMENT, source="parquet")
     keyed = keyed_statement(clean_statement(spark.read.parquet(history_path)))
-    keys.assert_key(keyed, "serial_no")
+    keys.assert_numbered(keyed, "serial_no")
     keyed.write.insertInto(name)
     return spark.table(name)
 

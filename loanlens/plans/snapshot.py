@@ -48,6 +48,11 @@ REPORTS = {
     "principal_stats": reports.principal_stats,
 }
 
+# The columns that these reports use.
+REPORT_COLUMNS = sorted(
+    {*reports.RELATION_COLUMNS, *reports.ZERO_PRINCIPAL_COLUMNS, "agreement_signing_date", "board_approval_date", "first_repayment_date", "last_repayment_date"}
+)
+
 
 def _snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_clean(spark, tables_dir, SNAPSHOT)
@@ -107,12 +112,12 @@ def snapshot_report_exports(
     """The whole reporting job: clean the snapshot once, write the eight reports.
 
     Each report goes to ``output_dir/<report>`` in its format; an existing
-    folder fails the job unless ``overwrite``.  The cleaned snapshot is cached
-    so the source is read once.  Returns one row per report with its format
+    folder fails the job unless ``overwrite``.  The cleaned columns that reports
+    use are cached so the source is read once.  Returns one row per report with its format
     and the number of rows written.
     """
     mode = "overwrite" if overwrite else "errorifexists"
-    loans = clean_statement(spark.read.parquet(snapshot_path)).cache()
+    loans = clean_statement(spark.read.parquet(snapshot_path)).select(*REPORT_COLUMNS).cache()
     try:
         written = []
         for name, build in REPORTS.items():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -25,6 +26,13 @@ def test_rank_ties_and_nulls(spark):
     assert all_ranks == [1, 2, 2, 4, 5]
 
 
+def test_rank_of_values_that_many_rows_share(spark):
+    held = [3.0] * 4 + [2.0] * 3 + [1.0]
+    rows = [{"country": c, "loans_held": v} for c in ("A", None) for v in held + [None] * 5] + [{"country": "B"}] * 3
+    got = Counter((r["country"], r["loans_held"], r["rank"]) for r in ranking.top_per_group(loans(spark, rows), "country", "loans_held", 8).collect())
+    assert got == {**{(c, v, r): n for c in ("A", None) for v, r, n in [(3.0, 1, 4), (2.0, 5, 3), (1.0, 8, 1)]}, ("B", None, 1): 3}
+
+
 def test_top_k_plan_limits_before_shuffle(spark):
     df = loans(spark, [{"country": "A", "loans_held": 1.0}])
     plan = ranking.top_per_group(df, "country", "loans_held", 20)._jdf.queryExecution().executedPlan().toString()
@@ -79,6 +87,15 @@ def test_number_rows_gap_free_with_hot_key(spark):
         (r["serial_no"], r["borrower"], r["loan_number"], r["end_of_period"]) for r in got}
 
 
+def test_numbering_check(spark):
+    keys.assert_numbered(spark.range(1, 101, numPartitions=5).toDF("n"), "n")
+    keys.assert_numbered(spark.range(0).toDF("n"), "n")
+    for wrong in (spark.range(0, 5), spark.range(2, 5), spark.range(1, 5).union(spark.range(6, 8)), spark.range(1, 5).union(spark.range(4, 8)),
+                  spark.range(1, 4).union(spark.sql("SELECT CAST(NULL AS BIGINT)"))):
+        with pytest.raises(ValueError):
+            keys.assert_numbered(wrong.toDF("n"), "n")
+
+
 def test_key_violations_report_null_once(spark):
     df = loans(spark, [{"loan_number": "A"}, {"loan_number": "A"}, {"loan_number": "B"}, {"loan_number": None}])
     got = {r["loan_number"]: r["count"] for r in keys.key_violations(df, "loan_number").collect()}
