@@ -95,24 +95,20 @@ def _with_common(df: DataFrame, common: DataFrame) -> DataFrame:
 
 
 def common_lines(docs: DataFrame, most_share: float, least_documents: int) -> DataFrame:
-    """Lines that stand in too many documents of a host which otherwise have text of their own.
+    """Lines that stand in too many documents of a host.
 
     ``docs`` has columns host and lines, the distinct line hashes of a document.
-    Returns host, common (an array of lines) and documents.  A host has at most
-    its mean number of lines per document, divided by ``most_share``, of them.
+    Documents of a host with the same lines are copies and count as one, so that
+    the text of a page with many copies is no boilerplate.  Returns host, common
+    (an array of lines) and documents.  A host has at most its mean number of
+    lines per document, divided by ``most_share``, of them.
     """
     too_many = (F.col("holders") >= least_documents) & (F.col("holders") > F.col("documents") * most_share)
-    per_host = docs.groupBy("host").agg(F.count("*").alias("documents"))
-
-    def counted(held: DataFrame) -> DataFrame:
-        holders = held.groupBy("host", "line").agg(F.count("*").alias("holders")).where(F.col("holders") >= least_documents)
-        return _per_host(holders.join(per_host, "host").where(too_many)).checkpoint()
-
-    # Groups of near copies share nearly all their lines, which are still no boilerplate.
-    frequent = _with_common(docs, counted(docs.select("host", F.explode("lines").alias("line"))))
-    shared = F.array_intersect("lines", "common")
-    own_text = frequent.withColumn("shared", shared).where(2 * F.size("shared") <= F.size("lines"))
-    return counted(own_text.select("host", F.explode("shared").alias("line")))
+    different = docs.select("host", F.sort_array("lines").alias("lines")).distinct().checkpoint()
+    per_host = different.groupBy("host").agg(F.count("*").alias("documents"))
+    holders = different.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("holders"))
+    frequent = holders.where(F.col("holders") >= least_documents)
+    return _per_host(frequent.join(per_host, "host").where(too_many)).checkpoint()
 
 
 def judge_documents(
@@ -131,10 +127,9 @@ def judge_documents(
     fifth of them in windows of five words that repeat.  Other documents are
     judged by what is left without boilerplate: lines held by at least
     ``least_documents`` documents and over ``most_share`` of the host's documents,
-    counting only documents that are at least half their own text.  A document
-    is rejected if fewer than ``least_left`` of its words, or than
-    ``least_words``, are left (``words_left``).  ``text_left`` is the text without
-    the boilerplate.
+    counting documents with the same lines once.  A document is rejected if fewer
+    than ``least_left`` of its words, or than ``least_words``, are left
+    (``words_left``).  ``text_left`` is the text without the boilerplate.
 
     NULL and blank texts fail; NULL hosts are one host; repeated rows are judged
     each; NULL ids stay NULL.
@@ -149,7 +144,7 @@ def judge_documents(
     lines = judged.select("host", line_facts(F.col("text")).alias("facts")).select(
         "host", F.array_distinct(F.transform("facts", lambda x: x["line"])).alias("lines")
     )
-    common = common_lines(lines.where(F.size("lines") > 0).checkpoint(), most_share, least_documents)
+    common = common_lines(lines.where(F.size("lines") > 0), most_share, least_documents)
     lost = F.aggregate(
         F.filter(line_facts(F.col("text")), lambda x: F.array_contains(F.col("common"), x["line"])),
         F.lit(0),

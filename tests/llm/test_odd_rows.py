@@ -29,6 +29,19 @@ def test_boilerplate_lines_go_and_depleted_documents_are_rejected(spark):
     assert found[99] == (f"{own[0]}\n{NOTICE}", 45, True) and found[100] == (None, 0, False)
 
 
+def test_template_longer_than_the_text_in_it_is_boilerplate(spark):
+    pick = random.Random(4)
+    # Made-up pages: a template of six lines around three lines of text, and many copies of one page on another site.
+    template = [prose(pick, 20) for _ in range(6)]
+    own = ["\n".join(prose(pick, n) for _ in range(3)) for n in [20] * 30 + [4] * 10]
+    rows = [(i, "\n".join([*template[:3], text, *template[3:]]), "site") for i, text in enumerate(own)]
+    rows += [(100 + i, "\n".join(template), "copies") for i in range(30)]
+    judged = line_frequency.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    found = {r["doc_id"]: (r["text_left"], r["kept"]) for r in judged.collect()}
+    assert all(found[i] == (text, i < 30) for i, text in enumerate(own))
+    assert all(found[100 + i] == ("\n".join(template), True) for i in range(30))
+
+
 def test_no_url_rules(spark):
     pages = spark.createDataFrame([(1, "http://a.b/c"), (None, None)], "page_id long, url string")
     none = spark.createDataFrame([(None, "/", "block"), ("b", "/", None)], "host string, path string, verdict string")
