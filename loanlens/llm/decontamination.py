@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from loanlens.llm import words
 
-# Compared places of a run of words; a replaced word at any other place does not hide the run.
-MASKS = ("1110100110011", "1101100011101", "1011010111001")
+# Compared places of a run of words; a replaced word at any other place does not hide the run.  However 13 equal
+# words and replaced ones, at most a quarter of all, are mixed, one of these fits between the replaced words.
+MASKS = ("11010111", "1110001011", "100111011", "11111001", "1101111", "1011111")
 
 # Bytes of text compared at a time.
 SLICE_BYTES = 1 << 21
@@ -25,13 +26,17 @@ SCHEMA = "doc_id bigint, item_id bigint, first_word bigint, n_words bigint, n_eq
 
 @dataclass
 class ItemBlock:
-    """Words of some benchmark items one after the other, and the hashes of their masked runs."""
+    """Words of some benchmark items one after the other, and by mask the hashes and places of their masked runs.
+
+    Items of fewer than ``least_words`` words have no masked runs but one of all their words.
+    """
 
     item_ids: list[int | None]
     offsets: np.ndarray
     tokens: np.ndarray
     vocabulary: np.ndarray
-    seeds: list[tuple[np.ndarray, np.ndarray]]
+    least_words: int
+    seeds: dict[str, tuple[np.ndarray, np.ndarray]]
 
 
 def _masked(tokens: np.ndarray, mask: str, places: np.ndarray) -> np.ndarray:
@@ -48,24 +53,29 @@ def _places(offsets: np.ndarray, width: int) -> np.ndarray:
     return np.flatnonzero(np.arange(offsets[-1]) + width <= row_ends)
 
 
-def index_items(item_ids: list[int | None], texts: list[str | None]) -> ItemBlock:
+def index_items(item_ids: list[int | None], texts: list[str | None], least_words: int) -> ItemBlock:
     tokens, offsets = words.word_hashes(pa.array(texts, pa.string()), lower=True, separators=words.MARKS)
-    seeds = []
-    for mask in MASKS:
-        places = _places(offsets, len(mask))
+    least_words = max(least_words, *map(len, MASKS))
+    sizes = np.diff(offsets)
+    long = np.repeat(sizes >= least_words, sizes)
+    runs = {mask: places[long[places]] for mask in MASKS for places in [_places(offsets, len(mask))]}
+    runs |= {"1" * int(n): offsets[:-1][sizes == n] for n in np.unique(sizes) if 0 < n < least_words}
+    seeds = {}
+    for mask, places in runs.items():
         hashes = _masked(tokens, mask, places)
         order = np.argsort(hashes, kind="stable")
-        seeds.append((hashes[order], places[order]))
-    return ItemBlock(item_ids, offsets, tokens, np.unique(tokens), seeds)
+        seeds[mask] = hashes[order], places[order]
+    return ItemBlock(item_ids, offsets, tokens, np.unique(tokens), least_words, seeds)
 
 
 def _best_stretch(equal: np.ndarray) -> tuple[int, int]:
-    """The stretch with the largest lead of equal words over three times the others."""
+    """The stretch with most equal words of which at most a quarter differ; it begins and ends with equal words."""
     sums = np.concatenate([[0], np.cumsum(np.where(equal, 1, -3))])
-    lead = sums - np.minimum.accumulate(sums)
-    end = int(np.argmax(lead))
-    start = int(np.flatnonzero(sums[: end + 1] == sums[: end + 1].min())[-1])
-    return start, end
+    counts = np.concatenate([[0], np.cumsum(equal)])
+    starts = np.searchsorted(-np.minimum.accumulate(sums), -sums)  # the first from which the sum is not negative
+    end = int(np.argmax(counts - counts[starts]))
+    inside = starts[end] + np.flatnonzero(equal[starts[end] : end])
+    return (int(inside[0]), int(inside[-1]) + 1) if len(inside) else (0, 0)
 
 
 def _find(block: ItemBlock, tokens: np.ndarray, offsets: np.ndarray, least_words: int) -> Iterator[tuple[int, int, int, int, int]]:
@@ -75,34 +85,36 @@ def _find(block: ItemBlock, tokens: np.ndarray, offsets: np.ndarray, least_words
     at = np.minimum(np.searchsorted(block.vocabulary, tokens), len(block.vocabulary) - 1)
     known = block.vocabulary[at] == tokens
     rows = words.rows_of(offsets)
-    found = set()
-    for mask, (hashes, item_places) in zip(MASKS, block.seeds, strict=True):
+    found = [np.zeros((0, 3), dtype=np.int64)]
+    for mask, (hashes, item_places) in block.seeds.items():
         places = _places(offsets, len(mask))
         for k, compared in enumerate(mask):
             if compared == "1":
                 places = places[known[places + k]]
         seeds = _masked(tokens, mask, places)
         first, last = np.searchsorted(hashes, seeds, "left"), np.searchsorted(hashes, seeds, "right")
-        for hit in np.flatnonzero(last > first):
-            for item_place in item_places[first[hit] : last[hit]]:
-                item = int(np.searchsorted(block.offsets, item_place, "right")) - 1
-                found.add((int(rows[places[hit]]), item, int(places[hit] - item_place)))
-    for row, item, shift in sorted(found):
+        hits = np.repeat(np.arange(len(places)), last - first)
+        nth = np.arange(len(hits)) - np.repeat(np.cumsum(last - first) - (last - first), last - first)
+        at_item, at_row = item_places[first[hits] + nth], places[hits]
+        items = np.searchsorted(block.offsets, at_item, "right") - 1
+        found.append(np.unique(np.stack([rows[at_row], items, at_row - at_item], axis=1), axis=0))
+    for row, item, shift in np.unique(np.concatenate(found), axis=0).tolist():
+        size = int(block.offsets[item + 1] - block.offsets[item])
         begin = max(int(block.offsets[item]), int(offsets[row]) - shift)
         end = min(int(block.offsets[item + 1]), int(offsets[row + 1]) - shift)
         equal = block.tokens[begin:end] == tokens[begin + shift : end + shift]
         start, stop = _best_stretch(equal)
         n_equal = int(equal[start:stop].sum())
-        if n_equal >= least_words:
+        if n_equal >= (size if size < block.least_words else least_words):
             yield row, item, begin + start + shift - int(offsets[row]), stop - start, n_equal
 
 
-def item_blocks(benchmark: DataFrame, items_at_once: int, item_id: str, item_text: str) -> Iterator[ItemBlock]:
+def item_blocks(benchmark: DataFrame, least_words: int, items_at_once: int, item_id: str, item_text: str) -> Iterator[ItemBlock]:
     """The benchmark's items with text, indexed in blocks that fit a task's memory."""
     items = benchmark.select(F.col(item_id).cast("bigint").alias("item_id"), F.col(item_text).cast("string").alias("text")).where("text IS NOT NULL")
     rows = items.toLocalIterator()
     while held := list(islice(rows, items_at_once)):
-        yield index_items(*map(list, zip(*held, strict=True)))
+        yield index_items(*map(list, zip(*held, strict=True)), least_words)
 
 
 def benchmark_overlaps(
@@ -118,9 +130,10 @@ def benchmark_overlaps(
     """Stretches of at least ``least_words`` equal words that documents share with benchmark items.
 
     Words are runs of letters and digits, compared without case of A-Z.  Runs of
-    13 words that agree at the places of a mask are hits; around each, document
+    words that agree at the places of a mask are hits; around each, document
     and item are compared word by word, and the stretch with most equal words
-    counts, at most a quarter of it replaced.  Returns doc_id, item_id, the
+    counts, at most a quarter of it replaced.  Items of fewer words are found
+    where all their words stand in a row, even a single one.  Returns doc_id, item_id, the
     stretch's first word in the document (from 0), its length and equal words,
     for every place found.  Items go to the tasks in blocks of
     ``items_at_once``, each over all documents, so benchmarks may be of any size.
@@ -146,7 +159,7 @@ def benchmark_overlaps(
 
         return narrow.mapInArrow(run, SCHEMA)
 
-    found = [against(block) for block in item_blocks(benchmark, items_at_once, item_id, item_text)]
+    found = [against(block) for block in item_blocks(benchmark, least_words, items_at_once, item_id, item_text)]
     return reduce(DataFrame.unionByName, found, spark.createDataFrame([], SCHEMA))
 
 
@@ -169,4 +182,4 @@ def without_overlaps(
 
         return docs.where(is_clean(F.col(text).cast("string")))
 
-    return reduce(against, item_blocks(benchmark, items_at_once, item_id, item_text), docs)
+    return reduce(against, item_blocks(benchmark, least_words, items_at_once, item_id, item_text), docs)

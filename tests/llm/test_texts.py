@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 
@@ -61,3 +62,17 @@ def test_benchmark_passage_with_replaced_words(spark):
     wide = docs.selectExpr("*", "doc_id AS item_id", "NULL AS row").unionByName(docs.selectExpr("*", "doc_id AS item_id", "NULL AS row"))
     left = decontamination.without_overlaps(wide, benchmark, items_at_once=1)
     assert left.columns == wide.columns and sorted(r["item_id"] for r in left.collect()) == [2, 2, 3, 3, 4, 4]
+
+
+def test_whole_items_with_replaced_words_and_short_items(spark):
+    def replaced(n, places):
+        return " ".join("other" if i in places else f"w{n}x{i}" for i in range(n))
+
+    # Made-up documents: items of 15 and 18 words with one and four words replaced, and items of two words and of one.
+    quotes = [(15, {i}) for i in range(15)] + [(18, set(x)) for x in combinations(range(18), 4)]
+    texts = [f"so {replaced(*q)} it goes" for q in quotes] + ["a short Question?", "short of a question", "shorter"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    items = [(15, replaced(15, ())), (18, replaced(18, ())), (2, "Short question"), (1, "shorter"), (0, "")]
+    found = decontamination.benchmark_overlaps(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    last = len(quotes)
+    assert {(r["doc_id"], r["item_id"], r["n_equal"]) for r in found} == {(i, n, n - len(x)) for i, (n, x) in enumerate(quotes)} | {(last, 2, 2), (last + 2, 1, 1)}
