@@ -13,6 +13,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -148,37 +149,59 @@ def _remove_furniture(elements: list[Element], by_name: bool) -> list[Element]:
     return [x for x in elements if x not in removed]
 
 
+def _add_up(element: Element) -> None:
+    """Totals of an element from its texts and its children's totals."""
+    for part in element.content:
+        if isinstance(part, str):
+            element.chars += len(part.strip())
+        else:
+            element.chars += part.chars
+            element.tags += part.tags + 1
+            element.link_chars += part.link_chars
+            element.link_tags += part.link_tags
+    if element.tag == "a":
+        element.link_chars, element.link_tags = element.chars, element.link_tags + 1
+
+
+def _density(element: Element, body: Element) -> float:
+    """Composite text density: characters per tag, less where links hold much of the text."""
+    chars, links = element.chars, element.link_chars
+    if not chars:
+        return 0.0
+    base = math.log(chars * links / max(1, chars - links) + body.link_chars / max(1, body.chars) * chars + math.e)
+    ratio = chars / max(1, links) * max(1, element.tags) / max(1, element.link_tags)
+    return chars / max(1, element.tags) * max(0.0, math.log(max(ratio, 1.0)) / base)
+
+
 def _measure(elements: list[Element]) -> None:
     """Composite text density of every element and the sums over its children."""
     for element in reversed(elements):
-        for part in element.content:
-            if isinstance(part, str):
-                element.chars += len(part.strip())
-            else:
-                element.chars += part.chars
-                element.tags += part.tags + 1
-                element.link_chars += part.link_chars
-                element.link_tags += part.link_tags
-        if element.tag == "a":
-            element.link_chars, element.link_tags = element.chars, element.link_tags + 1
-    body = elements[0]
-    link_share = body.link_chars / max(1, body.chars)
+        _add_up(element)
     for element in reversed(elements):
-        chars, links = element.chars, element.link_chars
-        if chars:
-            plain = max(1, chars - links)
-            base = math.log(chars * links / plain + link_share * chars + math.e)
-            ratio = chars / max(1, links) * max(1, element.tags) / max(1, element.link_tags)
-            element.density = chars / max(1, element.tags) * max(0.0, math.log(max(ratio, 1.0)) / base)
+        element.density = _density(element, elements[0])
         if element.parent is not None:
             element.parent.density_sum += element.density
 
 
+def _dense(parts: list[str | Element], threshold: float, body: Element) -> list[Element]:
+    """The blocks among neighbouring parts that are dense enough; text outside any block is a block of its own."""
+    blocks = []
+    for loose, run in groupby(parts, lambda x: isinstance(x, str) or x.tag in INLINE):
+        if loose:
+            block = Element("p", None, content=list(run))
+            _add_up(block)
+            block.density = _density(block, body)
+            blocks.append(block)
+        else:
+            blocks.extend(run)
+    return [x for x in blocks if x.chars and x.density >= threshold]
+
+
 def _article(root: Element, elements: list[Element]) -> list[Element]:
     """The element with the largest density sum, or the article around it, and text beside the way from it to the body.
 
-    What stands beside that way belongs to the text if it is a heading or text
-    block at least as dense as the sparsest element on the way.
+    What stands beside that way belongs to the text if it is at least as dense
+    as the sparsest element on the way.
     """
     best = max(elements, key=lambda x: (x.density_sum, x.density))
     way = [best]
@@ -190,10 +213,11 @@ def _article(root: Element, elements: list[Element]) -> list[Element]:
     while len(way) > 1 and way[0].tag in INLINE | TEXT_BLOCKS:
         way.pop(0)
     threshold = min(x.density for x in way)
-    chosen = {way[0]}
-    for element in way[1:]:
-        chosen.update(x for x in element.content if isinstance(x, Element) and x.tag in TEXT_BLOCKS and x.density >= threshold)
-    return [x for x in elements if x in chosen]
+    chosen = [way[0]]
+    for inner, element in zip(way, way[1:]):
+        at = element.content.index(inner)
+        chosen = [*_dense(element.content[:at], threshold, root), *chosen, *_dense(element.content[at + 1 :], threshold, root)]
+    return chosen
 
 
 def _blocks(chosen: list[Element]) -> list[str]:

@@ -49,6 +49,15 @@ def test_main_text():
     assert [page_text.main_text(x) for x in (None, "", "<script>x</script>", "plain  text", "<p>a<p>b")] == ["", "", "", "plain text", "a\n\nb"]
 
 
+def test_main_text_in_several_parts():
+    # A made-up article whose text lies in two divs, a section and between them, beside links.
+    texts = [f"Part {i} " + "tells a number of things in plain words, " * 7 for i in range(8)]
+    a, b, c = ("".join(f"<p>{x}</p>" for x in texts[i : i + n]) for i, n in ((0, 3), (3, 3), (7, 1)))
+    links = "<div><a href=/1>Another page</a> <a href=/2>One more page</a></div>"
+    page = f"<body><div><div>{a}</div>{links}<div>{b}</div>{texts[6]}<section>{c}</section></div>{links}</body>"
+    assert page_text.main_text(page) == "\n\n".join(x.strip() for x in texts)
+
+
 def test_benchmark_passage_with_replaced_words(spark):
     item = [f"w{i}" for i in range(40)]
     altered = [w if i % 11 else "other" for i, w in enumerate(item)]
