@@ -21,13 +21,13 @@ class Rule(NamedTuple):
 SENTENCES = [
     ("mit", "free of charge", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     ("mit", "merge publish", r"to use copy modify merge publish distribute sublicense and or sell copies of the software"),
-    ("mit-0", "free of charge", r"permission is hereby granted free of charge to any person obtaining a copy of this software .{0,400}sell copies of the software and to permit persons to whom the software is furnished to do so the software is provided"),
+    ("mit-0", "free of charge", r"permission is hereby granted free of charge to any person obtaining a copy of this software(?: \S+){0,80} sell copies of the software and to permit persons to whom the software is furnished to do so the software is provided"),
     ("isc", "purpose with or without fee", r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted provided"),
     ("0bsd", "purpose with or without fee", r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted the software"),
     ("apache", "apache org licenses", r"you may obtain a copy of the license at (?:https? )?(?:www )?apache org licenses license 2 0"),
     ("apache", "except in compliance", r"you may not use this file except in compliance with the license"),
     ("apache", "perpetual worldwide", r"each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
-    ("bsd-3-clause", "endorse or promote", r"neither the names? of .{1,120}may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("bsd-3-clause", "endorse or promote", r"neither the names? of(?: \S+){1,30} may be used to endorse or promote products derived from this software without specific prior written permission"),
     ("bsd-2-clause", "redistribution and use", r"redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
     ("bsd-4-clause", "advertising materials", r"all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
     ("gpl", "free software you can", r"is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
@@ -48,7 +48,7 @@ SENTENCES = [
     ("zlib", "altered source versions", r"altered source versions must be plainly marked as such and must not be misrepresented as being the original software"),
     ("boost", "boost software license", r"distributed under the boost software license version 1 0"),
     ("artistic", "perl itself", r"under the same terms as perl itself"),
-    ("artistic", "the intent of this document", r"the intent of this document is to state the conditions under which .{0,60}may be copied"),
+    ("artistic", "the intent of this document", r"the intent of this document is to state the conditions under which(?: \S+){0,12} may be copied"),
     ("ofl", "open font license", r"this font software is licensed under the sil open font license"),
     ("python", "psf is making", r"psf is making python available to licensee on an as is basis"),
     ("ms-pl", "governs use of", r"this license governs use of the accompanying software if you use the software you accept this license"),

@@ -42,3 +42,18 @@ def test_own_phrases_and_signatures(spark):
     found = licenses.license_statements(docs, {"house rules": "house"}, [Rule("in-house", "rules apply", "(?:house )?rules apply", 0.5)])
     assert labels(found) == {0: ([(1, "house"), (3, "house")], ["in-house"]), 1: ([], []), 2: ([], [])}
     assert labels(licenses.license_statements(docs, {}, []))[0] == ([], [])
+
+
+def test_signatures_with_gaps_late_in_a_document(spark):
+    bsd = "Neither the name of the {} nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+    mit = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in"
+        " the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell"
+        " copies of the Software, and to permit persons to whom the Software is furnished to do so. The Software is provided as is"
+    )
+    artistic = "The intent of this document is to state the conditions under which a Package may be copied"
+    texts = [bsd.format("University of California, Berkeley"), bsd.format("Universität für Künste"), bsd.format("copyright holder"), mit, artistic]
+    docs = spark.createDataFrame([(i, "word " * n + text) for n in (0, 100_000) for i, text in enumerate(texts)], "doc_id bigint, text string")
+    found = licenses.license_statements(docs, {}).selectExpr("doc_id", "n_words > 99999 AS late", "statements.label AS labels").collect()
+    expected = ["bsd-3-clause", "bsd-3-clause", "bsd-3-clause", "mit-0", "artistic"]
+    assert len(found) == 10 and all(expected[r["doc_id"]] in r["labels"] for r in found), found
