@@ -258,21 +258,22 @@ def status_transitions(loans: DataFrame) -> DataFrame:
     A loan's status at a period is its smallest status text there (NULL only
     when all its rows have none), so repeated or conflicting rows of one loan
     and period count once.  The previous period is the last day of the month
-    before; a loan has one row per period by then, so its sequence is short.
+    before, whatever other periods lie between; a loan has one row per period by
+    then, so its sequence is short.
     """
     per_period = (
         loans.where(F.col("loan_number").isNotNull() & F.col("end_of_period").isNotNull())
         .groupBy("loan_number", "end_of_period")
         .agg(F.min("loan_status").alias("to_status"))
     )
-    periods = Window.partitionBy("loan_number").orderBy("end_of_period")
-    moved = per_period.select(
-        "end_of_period",
-        F.lag("end_of_period").over(periods).alias("previous_period"),
-        F.lag("to_status").over(periods).alias("from_status"),
-        "to_status",
-    ).where(
-        (F.col("previous_period") == F.last_day(F.add_months("end_of_period", -1))) & ~F.col("from_status").eqNullSafe(F.col("to_status"))
+    month = F.year("end_of_period") * 12 + F.month("end_of_period")
+    month_before = Window.partitionBy("loan_number").orderBy(month).rangeBetween(-1, -1)
+    at_month_end = F.when(F.col("end_of_period") == F.last_day("end_of_period"), F.struct(F.col("to_status").alias("status")))
+    moved = (
+        per_period.select("end_of_period", F.max(at_month_end).over(month_before).alias("previous"), "to_status")
+        .where("previous IS NOT NULL")
+        .select("end_of_period", F.col("previous.status").alias("from_status"), "to_status")
+        .where(~F.col("from_status").eqNullSafe(F.col("to_status")))
     )
     return moved.groupBy("end_of_period", "from_status", "to_status").agg(F.count("*").alias("loans"))
 

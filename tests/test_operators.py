@@ -140,6 +140,13 @@ def test_status_transitions_count_changes_once_per_loan(spark):
     assert got == {(date(2020, 2, 29), "Disbursing", "Repaying"): 1, (date(2020, 2, 29), None, "Signed"): 1}
 
 
+def test_status_transitions_with_periods_within_a_month(spark):
+    days = {date(2020, 1, 31): "Signed", date(2020, 2, 15): "Disbursing", date(2020, 2, 29): "Repaying", date(2020, 3, 31): "Repaying"}
+    rows = [{"loan_number": "A", "end_of_period": day, "loan_status": status} for day, status in days.items()]
+    got = {tuple(r) for r in reports.status_transitions(loans(spark, rows)).collect()}
+    assert got == {(date(2020, 2, 15), "Signed", "Disbursing", 1), (date(2020, 2, 29), "Signed", "Repaying", 1)}
+
+
 def test_arrears_count_loans_once_and_sum_exactly(spark):
     rows = [
         {"loan_number": "A", "end_of_period": date(2020, 1, 31), "country": "X", "loan_status": "Repaying", "due_to_ibrd": 0.1},
