@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,9 @@ MASKS = ("11010111", "1110001011", "100111011", "11111001", "1101111", "1011111"
 # Bytes of text compared at a time.
 SLICE_BYTES = 1 << 21
 
+# Bytes of item texts indexed at a time, unless one item alone is longer; an index takes some fifteen times as much memory.
+ITEM_BYTES = 1 << 23
+
 SCHEMA = "doc_id bigint, item_id bigint, first_word bigint, n_words bigint, n_equal bigint"
 
 
@@ -111,10 +113,18 @@ def _find(block: ItemBlock, tokens: np.ndarray, offsets: np.ndarray, least_words
 
 def item_blocks(benchmark: DataFrame, least_words: int, items_at_once: int, item_id: str, item_text: str) -> Iterator[ItemBlock]:
     """The benchmark's items with text, indexed in blocks that fit a task's memory."""
-    items = benchmark.select(F.col(item_id).cast("bigint").alias("item_id"), F.col(item_text).cast("string").alias("text")).where("text IS NOT NULL")
-    rows = items.toLocalIterator()
-    while held := list(islice(rows, items_at_once)):
-        yield index_items(*map(list, zip(*held, strict=True)), least_words)
+    text = F.col(item_text).cast("string")
+    items = benchmark.select(F.col(item_id).cast("bigint").alias("item_id"), text.alias("text"), F.octet_length(text).alias("size")).where("text IS NOT NULL")
+    ids, texts, held = [], [], 0
+    for row in items.toLocalIterator():
+        if texts and (len(texts) >= items_at_once or held + row["size"] > ITEM_BYTES):
+            yield index_items(ids, texts, least_words)
+            ids, texts, held = [], [], 0
+        ids.append(row["item_id"])
+        texts.append(row["text"])
+        held += row["size"]
+    if texts:
+        yield index_items(ids, texts, least_words)
 
 
 def benchmark_overlaps(
@@ -136,7 +146,8 @@ def benchmark_overlaps(
     where all their words stand in a row, even a single one.  Returns doc_id, item_id, the
     stretch's first word in the document (from 0), its length and equal words,
     for every place found.  Items go to the tasks in blocks of
-    ``items_at_once``, each over all documents, so benchmarks may be of any size.
+    at most ``items_at_once`` and of bounded size, each over all documents, so
+    benchmarks may be of any size.
     NULL and short texts overlap with nothing; NULL ids stay NULL; repeated rows
     are reported each.
     """

@@ -85,3 +85,9 @@ def test_whole_items_with_replaced_words_and_short_items(spark):
     found = decontamination.benchmark_overlaps(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()
     last = len(quotes)
     assert {(r["doc_id"], r["item_id"], r["n_equal"]) for r in found} == {(i, n, n - len(x)) for i, (n, x) in enumerate(quotes)} | {(last, 2, 2), (last + 2, 1, 1)}
+
+
+def test_long_benchmark_items_are_indexed_in_several_blocks(spark):
+    benchmark = spark.range(3).selectExpr("id AS item_id", "repeat('word ', 1000000) AS text")
+    blocks = decontamination.item_blocks(benchmark, 13, 20_000, "item_id", "text")
+    assert sorted(block.item_ids for block in blocks) == [[0], [1], [2]]
