@@ -13,6 +13,8 @@ from loanlens.llm import (
     mixing,
     packing,
     page_text,
+    pattern_packing,
+    ranked_search,
     similar_documents,
     url_rules,
 )
@@ -76,6 +78,17 @@ def packed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.packed_tokens(read_table(spark, tables_dir, "documents"))
 
 
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every piece of every document goes in sequences of 2048 tokens, with a checksum of its ids."""
+    placed = pattern_packing.pack_documents(read_table(spark, tables_dir, "documents"))
+    return placed.select("doc_id", "piece", "start", F.col("length").cast("bigint").alias("length"), F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best by the terms they share."""
+    return ranked_search.ranked_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's url judged by the allow and block rules."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
