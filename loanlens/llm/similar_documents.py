@@ -7,6 +7,7 @@ The second fact leaves few sets to look at; the first finds their partners.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,13 +24,23 @@ from loanlens.llm.components import connected_components
 _TOKEN_SHIFT = np.uint64(16)
 
 # Sets compared with each other in one task, and their shingles.
-BLOCK_SETS = 1000
-BLOCK_TOKENS = 2_000_000
+BLOCK_SETS = 700
+BLOCK_TOKENS = 1_000_000
+
+# Tables of links and groups are read by one task for so many rows, but by some at least.
+ROWS_AT_ONCE = 250_000
+LEAST_TASKS = 8
 
 # Lists of at most this many ids are sent to every task; longer ones are joined by shuffle.
 BROADCAST_IDS = 2_000_000
 
 
+def _kept(table: DataFrame) -> DataFrame:
+    """The table from the checkpoint folder, in no more parts than its rows need: each part leaves files in every shuffle."""
+    table = table.checkpoint()
+    return table.coalesce(max(LEAST_TASKS, math.ceil(table.count() / ROWS_AT_ONCE)))
+
+
 def _shingle_sets(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Row and token of every distinct shingle, and size and id of every row's set; equal sets have equal ids."""
     tokens, offsets = words.word_hashes(batch["text"], lower=True)
@@ -167,15 +178,17 @@ def set_links(sets: DataFrame, percent: int) -> DataFrame:
     all joined by then, they are compared pair by pair, in blocks of bounded size.
     """
     groups = sets.groupBy("prefix", "n").agg(F.min("set").alias("group"))
-    members = sets.select("set", "n", "prefix").join(groups, ["prefix", "n"]).select("set", "group").checkpoint()
+    members = sets.select("set", "n", "prefix").join(groups, ["prefix", "n"]).select("set", "group")
+    members = _kept(members)
     tokens = members.where("set = group").select("set").join(sets, "set").select(F.col("set").alias("group"), F.explode("prefix").alias("token"))
-    tokens = tokens.join(tokens.groupBy("token").agg(F.min("group").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "token").checkpoint()
+    tokens = _kept(tokens.join(tokens.groupBy("token").agg(F.min("group").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "token"))
     near = tokens.where("group > first").select("group", F.col("first").alias("b")).distinct()
     pairs = members.join(near, "group").select(F.col("set").alias("a"), "b").unionByName(members.where("set > group").select(F.col("set").alias("a"), F.col("group").alias("b")))
-    links = _alike(pairs, sets, percent).checkpoint()
+    links = _kept(_alike(pairs, sets, percent))
 
     joined = connected_components(links)
-    labelled = members.join(joined.withColumnRenamed("node", "set"), "set", "left").select("set", "group", F.coalesce("component", "set").alias("label")).checkpoint()
+    labelled = members.join(joined.withColumnRenamed("node", "set"), "set", "left").select("set", "group", F.coalesce("component", "set").alias("label"))
+    labelled = _kept(labelled)
     by_group = labelled.groupBy("group").agg(F.min("label").alias("low"), F.max("label").alias("high"))
     by_token = tokens.join(by_group, "group").groupBy("token").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
     unclear = tokens.join(by_token.select("token"), "token").select(F.col("group").alias("a"), F.col("first").alias("b"))
@@ -187,8 +200,9 @@ def set_links(sets: DataFrame, percent: int) -> DataFrame:
     )
     own = F.pmod(F.xxhash64("set"), F.col("parts")).cast("int")
     blocks = clustered.join(parts, "cluster").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    blocks = blocks.select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set", "label", "n", "tokens")
-    late = blocks.groupBy("cluster", "i", "j").applyInArrow(lambda table: _links_in_block(table, percent), "a bigint, b bigint")
+    # One text for all three, so that the blocks of a cluster are dealt to different tasks.
+    block = F.concat_ws("/", "cluster", F.least("own", "other"), F.greatest("own", "other")).alias("block")
+    late = blocks.select(block, "set", "label", "n", "tokens").groupBy("block").applyInArrow(lambda table: _links_in_block(table, percent), "a bigint, b bigint")
     return links.unionByName(late.checkpoint())
 
 
