@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.sources import topics as topic_source
 from loanlens.sources.tables import table_path
-from loanlens.streaming import topics
+from loanlens.streaming import deliveries, topics
 
 MESSAGES = "loan_messages"
 
@@ -51,6 +51,11 @@ def topic_statement_ingest_job(spark: SparkSession, tables_dir: str) -> DataFram
     return topics.run_statement_ingest(spark, replay_messages(spark, tables_dir))
 
 
+def topic_messages_once_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message of the topics once: records that a producer sent again are left out."""
+    return deliveries.messages_once(spark, replay_messages(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- SQL statements of the results
 
 DECODE_MESSAGES_SQL = 'SELECT decode(value) AS value, topic, "offset", "timestamp" FROM loan_messages'
@@ -68,3 +73,9 @@ HAVING ws + INTERVAL 2 SECOND <= (SELECT max(ts) FROM r) - INTERVAL 2 SECOND"""
 TOPIC_ARCHIVE_SQL = 'SELECT decode(value) AS value, topic, "timestamp" FROM loan_messages'
 
 TOPIC_RELAY_SQL = "SELECT decode(value) AS value, 'test_read3' AS topic FROM loan_messages"
+
+TOPIC_MESSAGES_ONCE_SQL = """SELECT topic, "partition", "offset", "timestamp", decode(value) AS value FROM loan_messages r
+WHERE NOT EXISTS (
+  SELECT 1 FROM loan_messages e WHERE e.topic = r.topic AND e."partition" = r."partition" AND e."offset" < r."offset"
+    AND e.key IS NOT DISTINCT FROM r.key AND e.value IS NOT DISTINCT FROM r.value
+    AND e."timestamp" BETWEEN r."timestamp" - INTERVAL 1 MINUTE AND r."timestamp" + INTERVAL 1 MINUTE)"""

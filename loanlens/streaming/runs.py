@@ -9,9 +9,13 @@ idempotent and the newest batch folder holds the current result.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from contextlib import nullcontext
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlens.settings import session_settings
@@ -124,3 +128,64 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+# Later than any record: a stream that has ended gets one record of this time, which closes what is still open.
+END_OF_STREAM = datetime(9000, 1, 1)
+
+
+def with_end_marks(stream: DataFrame, time_column: str, folder: str) -> DataFrame:
+    """The stream and the marks that ``run_ended`` leaves in ``folder``, whose other columns are NULL.
+
+    Marks must reach the watermark: a later filter on another column would be
+    applied before it and take them out.  No window or join that holds a mark ever
+    closes, so they never show in results.
+    """
+    spark = stream.sparkSession
+    schema = T.StructType([T.StructField(time_column, T.TimestampType())])
+    spark.createDataFrame([], schema).write.mode("append").parquet(folder)
+    marks = spark.readStream.schema(schema).parquet(folder)
+    return stream.unionByName(marks, allowMissingColumns=True)
+
+
+def run_ended(start: Callable[[], StreamingQuery], marks: dict[str, str], ended: bool = True) -> None:
+    """Runs a query over all that is there; if the streams have ``ended``, closes every window and join after it.
+
+    ``marks`` maps each stream's folder of end marks to its time column.
+    """
+    spark = SparkSession.getActiveSession()
+    run_to_end(start())
+    if ended:
+        for folder, time_column in marks.items():
+            schema = T.StructType([T.StructField(time_column, T.TimestampType())])
+            spark.createDataFrame([(END_OF_STREAM,)], schema).write.mode("append").parquet(folder)
+        run_to_end(start())
+
+
+def start_changes(
+    aggregate: DataFrame, path: str, checkpoint: str, then: Callable[[int], None] | None = None, partitions: int | None = None
+) -> StreamingQuery:
+    """Starts an aggregate of which every micro-batch writes only the rows that it changed, to ``path/batch=<id>``.
+
+    ``latest_changes`` reads the current rows.  A batch that is run again after a
+    restart replaces its folder.  ``then`` is called after each batch is written.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(path, f"{BATCH_PREFIX}{batch_id}"))
+        if then:
+            then(batch_id)
+
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    with state_partitions(aggregate.sparkSession, partitions):
+        return writer.trigger(availableNow=True).start()
+
+
+def latest_changes(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The newest row written by ``start_changes`` for each combination of ``keys``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())])).parquet(path)
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*schema.fieldNames()), "batch").alias("newest"))
+    return newest.select("newest.*")
