@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm import words
+from loanlens.llm.text_columns import TERM, count_words
 
 # Compared places of a run of words; a replaced word at any other place does not hide the run.  However 13 equal
 # words and replaced ones, at most a quarter of all, are mixed, one of these fits between the replaced words.
@@ -174,10 +175,27 @@ def benchmark_overlaps(
     return reduce(DataFrame.unionByName, found, spark.createDataFrame([], SCHEMA))
 
 
+def items_of_length(benchmark: DataFrame, least: int, item_text: str = "text") -> DataFrame:
+    """The items that have at least ``least`` words."""
+    return benchmark.where(count_words(F.col(item_text).cast("string"), TERM) >= least)
+
+
 def without_overlaps(
-    docs: DataFrame, benchmark: DataFrame, least_words: int = 13, items_at_once: int = 20_000, text: str = "text", item_id: str = "item_id", item_text: str = "text"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    least_words: int = 13,
+    items_at_once: int = 20_000,
+    text: str = "text",
+    item_id: str = "item_id",
+    item_text: str = "text",
+    least_item_words: int = 5,
 ) -> DataFrame:
-    """The rows of ``docs`` whose text has no such stretch, all columns unchanged."""
+    """The rows of ``docs`` whose text has no such stretch, all columns unchanged.
+
+    Items of fewer than ``least_item_words`` words remove nothing: everyday words
+    and phrases prove no leak.  ``benchmark_overlaps`` reports them too.
+    """
+    benchmark = items_of_length(benchmark, least_item_words, item_text)
 
     def against(docs: DataFrame, block: ItemBlock) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(block)

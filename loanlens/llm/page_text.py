@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
@@ -45,19 +46,23 @@ ENDS |= {"li": frozenset({"li", "p"}), "dt": frozenset({"dt", "dd", "p"}), "dd":
 ENDS |= {"tr": frozenset({"tr", "td", "th", "p"}), "td": frozenset({"td", "th", "p"}), "th": frozenset({"td", "th", "p"})}
 SCOPES = frozenset("ul ol dl table article section div main body blockquote aside nav header footer".split())
 
-# Words in a class, id or role that mark page furniture.
+# Words in a class, id or role that mark what readers wrote, and other page furniture.
+_COMMENT_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|replies|respond|disqus)(?:$|[\s_-])", re.IGNORECASE)
 _FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|widget|footer|masthead|topbar"
-    r"|comments?|replies|respond|disqus|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscribe|signup|login"
+    r"|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscribe|signup|login"
     r"|share|sharing|social|related|recommended|pagination|pager|contentinfo|complementary|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
 
+# Names that say what an article is about.
+_SUBJECT_NAMES = re.compile(r"(?:^|(?<=\s))(?:tag|category|cat|topic|keyword)-\S+", re.IGNORECASE)
+
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
-    r"|<(?P<end2>/?)(?P<tag2>[a-zA-Z][^\s/>]*)[^>]*>"
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
+    r"|<(?P<end2>/?)(?P<tag2>[a-zA-Z][^\s/>]*+)[^>]*>"
     r"|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
@@ -82,62 +87,102 @@ class Element:
 
 
 def parse(page: str) -> tuple[Element, list[Element]]:
-    """The element tree of a page and its elements, parents first.  Missing end tags are implied."""
+    """The element tree of a page and its elements, parents first.  Missing end tags are implied.
+
+    What follows the last ``>`` is text, or the rest of an unfinished script, style or comment.
+    """
     root = Element("body", None)
-    elements, node, at = [root], root, 0
-    for match in _TAG.finditer(page):
+    elements, node, at, last = [root], root, 0, page.rfind(">") + 1
+    still_open: Counter[str] = Counter()
+
+    def closed(until: Element) -> Element:
+        """Closes ``until`` and all that is open within it; returns the element around it."""
+        inner = node
+        while inner is not until.parent:
+            still_open[inner.tag] -= 1
+            inner = inner.parent
+        return inner
+
+    for match in _TAG.finditer(page, 0, last):
         if match.start() > at:
             node.content.append(html.unescape(page[at : match.start()]))
         at = match.end()
+        if at == last and _unfinished(match):
+            at = len(page)
         tag = (match["tag"] or match["tag2"] or "").lower()
         if not tag or tag in ("html", "body"):
             continue
         if match["end"] or match["end2"]:
-            open_one = node
-            while open_one is not root and open_one.tag != tag:
-                open_one = open_one.parent
-            if open_one is not root:
-                node = open_one.parent
+            if still_open[tag]:
+                open_one = node
+                while open_one.tag != tag:
+                    open_one = open_one.parent
+                node = closed(open_one)
             continue
         ended, open_one = ENDS.get(tag, frozenset()), node
-        while ended and open_one is not root and (open_one.tag in ended or open_one.tag not in SCOPES):
+        while any(still_open[x] for x in ended) and open_one is not root and (open_one.tag in ended or open_one.tag not in SCOPES):
             if open_one.tag in ended:
-                node = open_one.parent
+                node = closed(open_one)
             open_one = open_one.parent
         child = Element(tag, node, match["attributes"] or "")
         node.content.append(child)
         elements.append(child)
         if tag not in VOID and not (match["attributes"] or "").endswith("/"):
             node = child
+            still_open[tag] += 1
     if at < len(page):
         node.content.append(html.unescape(page[at:]))
     return root, elements
 
 
-def _named_furniture(element: Element) -> bool:
-    if not element.attributes or element.tag in HEADINGS:
-        return False
-    if _HIDING.search(element.attributes):
-        return True
+def _unfinished(match: re.Match) -> bool:
+    """Whether a comment, script or style lacks its end."""
+    if match["raw"]:
+        return not re.search(rf"</{match['raw']}\s*>$", match[0][-200:], re.IGNORECASE)
+    return match[0].startswith("<!--") and not match[0].endswith("-->")
+
+
+def _names(element: Element) -> str:
     names = " ".join(a or b or c for a, b, c in _NAMES.findall(element.attributes))
-    return bool(names and _FURNITURE_NAMES.search(names))
+    return _SUBJECT_NAMES.sub("", names)
+
+
+def _by_name(elements: list[Element]) -> set[Element]:
+    """Elements that their names mark as furniture, or that are hidden.
+
+    One that holds most of what is neither furniture nor comments, and every
+    title or article element of the page, is the article whatever its name.
+    """
+    named, removed, size, titles = set(), set(), Counter(), Counter()
+    for element in reversed(elements):
+        size[element] += sum(len(x.strip()) for x in element.content if isinstance(x, str))
+        titles[element] += element.tag in ("article", "main", "h1")
+        titles[element.parent] += titles[element]
+        if element.attributes and element.tag not in HEADINGS:
+            names = _names(element)
+            if _HIDING.search(element.attributes) or _COMMENT_NAMES.search(names):
+                removed.add(element)
+            elif _FURNITURE_NAMES.search(names):
+                named.add(element)
+        if element.parent is not None and element not in removed and element.tag not in HIDDEN | FURNITURE:
+            size[element.parent] += size[element]
+    return removed | {x for x in named if 2 * size[x] <= size[elements[0]] or titles[x] < titles[elements[0]]}
 
 
 def _remove_furniture(elements: list[Element], by_name: bool) -> list[Element]:
     """Takes menus, notices, adverts and the like out of the tree; what holds the page's title stays whatever its name."""
-    holds_title, removed = set(), set()
+    holds_title, removed, in_article = set(), set(), set()
+    named = _by_name(elements) if by_name else set()
     for element in reversed(elements[1:]):
-        by_tag = element.tag in HIDDEN or element.tag in FURNITURE
-        if by_tag or (by_name and element not in holds_title and _named_furniture(element)):
+        if element.tag in HIDDEN or element.tag in FURNITURE or (element in named and element not in holds_title):
             removed.add(element)
         elif element.tag in ("main", "h1") or element in holds_title:
             holds_title.add(element.parent)
     for element in elements[1:]:
+        if element.parent in in_article or element.parent.tag in ("article", "main"):
+            in_article.add(element)
         if element.tag == "header" and element not in removed:
-            inside = element.parent
-            while inside is not None and inside.tag not in ("article", "main"):
-                inside = inside.parent
-            if inside is None:
+            if element not in in_article:
                 removed.add(element)
             else:  # an article's own header: its title stays
                 removed.update(x for x in element.content if isinstance(x, Element) and x.tag not in HEADINGS)

@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 
 from loanlens import scratch
 from loanlens.llm import words
-from loanlens.llm.components import connected_components
+from loanlens.operators.components import connected_components
 
 # Shingles are compared by 48 bits of their hashes: chance agreement within a pair of sets is negligible.
 _TOKEN_SHIFT = np.uint64(16)

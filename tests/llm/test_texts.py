@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from collections import defaultdict
 from itertools import combinations
 
@@ -58,6 +59,31 @@ def test_main_text_in_several_parts():
     assert page_text.main_text(page) == "\n\n".join(x.strip() for x in texts)
 
 
+def test_main_text_whatever_its_class():
+    # Made-up articles named after their subjects, or like furniture though nothing else is there.
+    text = "A sentence about loans, roads and dams that goes on for a while. " * 3
+    for around in ('<article class="post category-search">', '<div class="post tag-social">', '<div class="social">', '<section id="related">'):
+        page = f'<body><p>Aside.</p>{around}<h2>Title</h2><p>{text}</p><p>{text}</p></div></section></article><div class="comments"><p>{text * 9}</p></div></body>'
+        assert page_text.main_text(page).endswith(f"Title\n\n{text.strip()}\n\n{text.strip()}")
+
+
+def test_malformed_pages_end_soon():
+    started = time.monotonic()
+    for page in ("<a" * 500_000, '<a "' * 200_000, "<b>" * 30_000 + "x" + "</i>" * 30_000, "<p>x<b>" * 20_000, "<header>" * 30_000, "<!-- " * 100_000):
+        page_text.main_text(page)
+    assert time.monotonic() - started < 60
+    assert page_text.main_text("<p>a</p><script>if (a > b) c") == page_text.main_text("<p>a</p><!-- b > c") == "a"
+    assert page_text.main_text("<p>one</p> two < three") == "one\n\ntwo < three"
+
+
+def test_everyday_phrases_remove_nothing(spark):
+    # Made-up items of one word and of four and five words.
+    docs = spark.createDataFrame([(1, "yes"), (2, "yes it is so"), (3, "yes it is so, indeed"), (4, None)], "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, "Yes"), (2, "yes it is so"), (3, "yes it is so indeed"), (4, None)], "item_id bigint, text string")
+    assert sorted(r["doc_id"] for r in decontamination.without_overlaps(docs, items).collect()) == [1, 2, 4]
+    assert decontamination.benchmark_overlaps(docs, items).count() == 6
+
+
 def test_benchmark_passage_with_replaced_words(spark):
     item = [f"w{i}" for i in range(40)]
     altered = [w if i % 11 else "other" for i, w in enumerate(item)]
