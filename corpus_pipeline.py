@@ -29,8 +29,11 @@ def _small(ids: DataFrame) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
-    return line_frequency.judge_documents(docs).where("kept").select("row.*")
+    """Documents that the quality rules keep, without the boilerplate lines of their hosts."""
+    row = F.col("row").withField("text", F.col("text_left"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.length("text_left").cast(docs.schema["n_chars"].dataType))
+    return line_frequency.judge_documents(docs).where("kept").select(row.alias("row")).select("row.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
