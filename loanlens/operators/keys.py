@@ -96,17 +96,18 @@ def _sort_key(columns: list[str]) -> list[Column]:
     ]
 
 
-def one_row_per_key(df: DataFrame, keys: list[str], latest: str | None = None) -> DataFrame:
+def one_row_per_key(df: DataFrame, keys: list[str], latest: str | None = None, undated: bool = False) -> DataFrame:
     """One row for each combination of ``keys``: that with the greatest ``latest``, if given;
     ties go to the row that is smallest comparing all columns left to right, NULL after any value.
 
-    Rows with NULL in a key or in ``latest`` are ignored.  This is one aggregation
+    Rows with NULL in a key are ignored, and those with NULL in ``latest`` too, unless
+    ``undated`` rows count as the earliest.  This is one aggregation
     with a struct minimum, so it combines map-side and a hot key does not gather
     its rows in one task.
     """
     cols = df.columns
-    first = [F.negative(F.unix_date(F.col(latest))).alias("p")] if latest else []
-    for c in keys + ([latest] if latest else []):
+    first = [F.coalesce(F.negative(F.unix_date(F.col(latest))), F.lit(2**31 - 1)).alias("p")] if latest else []
+    for c in keys + ([latest] if latest and not undated else []):
         df = df.where(F.col(c).isNotNull())
     best = df.groupBy(*keys).agg(F.min(F.struct(*first, *_sort_key(cols))).alias("best"))
     return best.select([F.col(f"best.k{i}.v").alias(c) for i, c in enumerate(cols)])

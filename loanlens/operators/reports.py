@@ -158,7 +158,7 @@ def country_scorecard_by_period(loans: DataFrame) -> DataFrame:
     )
 
 
-def _exact_sum_parts(name: str, src: str) -> list:
+def exact_sum_parts(name: str, src: str) -> list:
     """First-level aggregates of an exact money sum: decimal and double sums and counts."""
     exact = F.col(src).try_cast(EXACT_SUM)
     return [
@@ -169,8 +169,8 @@ def _exact_sum_parts(name: str, src: str) -> list:
     ]
 
 
-def _exact_sum_merge(name: str) -> list:
-    """Second-level aggregates combining ``_exact_sum_parts``."""
+def exact_sum_merge(name: str) -> list:
+    """Second-level aggregates combining ``exact_sum_parts``."""
     return [
         F.try_sum(f"{name}_exact").alias(f"{name}_exact"),
         F.sum(f"{name}_float").alias(f"{name}_float"),
@@ -179,7 +179,7 @@ def _exact_sum_merge(name: str) -> list:
     ]
 
 
-def _exact_sum_result(name: str):
+def exact_sum_result(name: str):
     """The exact sum as a double when every amount fit the decimal and the sum did not
     overflow; otherwise (values beyond 28 integer digits) the plain double sum."""
     ok = (F.col(f"{name}_n") == F.col(f"{name}_n_exact")) & F.col(f"{name}_exact").isNotNull()
@@ -204,13 +204,13 @@ def portfolio_by_period(loans: DataFrame) -> DataFrame:
     }
     firsts = [F.count("*").alias("rows")]
     for name, src in amounts.items():
-        firsts += _exact_sum_parts(name, src)
+        firsts += exact_sum_parts(name, src)
     per_loan = loans.groupBy(*keys, "loan_number").agg(*firsts)
     seconds = [F.count("loan_number").alias("loans"), F.sum("rows").cast("bigint").alias("rows")]
     for name in amounts:
-        seconds += _exact_sum_merge(name)
+        seconds += exact_sum_merge(name)
     totals = per_loan.groupBy(*keys).agg(*seconds)
-    return totals.select(*keys, "loans", "rows", *[_exact_sum_result(name) for name in amounts])
+    return totals.select(*keys, "loans", "rows", *[exact_sum_result(name) for name in amounts])
 
 
 def arrears_by_country(loans: DataFrame) -> DataFrame:
@@ -227,22 +227,22 @@ def arrears_by_country(loans: DataFrame) -> DataFrame:
     per_loan = loans.groupBy(*keys, "loan_number").agg(
         F.max(F.when(repaying, F.lit(1)).otherwise(F.lit(0))).alias("is_repaying"),
         F.max(F.when(repaying & (F.col("due_to_ibrd") > 0), F.lit(1)).otherwise(F.lit(0))).alias("has_due"),
-        *_exact_sum_parts("due_to_lender", "due_to_ibrd"),
-        *_exact_sum_parts("due_to_third_parties", "due_3rd_party"),
+        *exact_sum_parts("due_to_lender", "due_to_ibrd"),
+        *exact_sum_parts("due_to_third_parties", "due_3rd_party"),
     )
     totals = per_loan.groupBy(*keys).agg(
         F.sum(F.when(F.col("loan_number").isNotNull(), F.col("is_repaying"))).cast("bigint").alias("loans_repaying"),
         F.sum(F.when(F.col("loan_number").isNotNull(), F.col("has_due"))).cast("bigint").alias("loans_with_due"),
-        *_exact_sum_merge("due_to_lender"),
-        *_exact_sum_merge("due_to_third_parties"),
+        *exact_sum_merge("due_to_lender"),
+        *exact_sum_merge("due_to_third_parties"),
     )
     return totals.select(
         *keys,
         F.coalesce("loans_repaying", F.lit(0)).alias("loans_repaying"),
         F.coalesce("loans_with_due", F.lit(0)).alias("loans_with_due"),
         percentage(F.col("loans_with_due"), F.col("loans_repaying")).alias("share_with_due"),
-        _exact_sum_result("due_to_lender"),
-        _exact_sum_result("due_to_third_parties"),
+        exact_sum_result("due_to_lender"),
+        exact_sum_result("due_to_third_parties"),
     )
 
 

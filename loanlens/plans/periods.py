@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanlens import schema as S
 from loanlens import scratch
@@ -55,13 +54,14 @@ def vintage_progress_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_rules(loans: DataFrame, conditions: dict[str, str], path: str) -> DataFrame:
     """Counts how rows meet the named SQL ``conditions``, and sorts the rows by them.
 
-    Rows that break a rule go to ``path/quarantine`` with the names of the rules
-    they break, all others to ``path/accepted``.
+    Rows that break a rule go to ``path/outcome=quarantine`` with the names of the
+    rules they break, all others to ``path/outcome=accepted``.  The rows are checked
+    and written in one pass; the counts come from what was written.
     """
-    marked = rules.with_broken_rules(loans, conditions)
-    marked.where(F.size(rules.BROKEN) > 0).write.parquet(os.path.join(path, "quarantine"))
-    marked.where(F.size(rules.BROKEN) == 0).drop(rules.BROKEN).write.parquet(os.path.join(path, "accepted"))
-    return rules.rule_counts(loans, conditions)
+    outcome = F.when(F.size(rules.BROKEN) > 0, "quarantine").otherwise("accepted")
+    rules.with_broken_rules(loans, conditions).withColumn("outcome", outcome).write.partitionBy("outcome").parquet(path)
+    written = T.StructType([*loans.schema.fields, T.StructField("outcome", T.StringType())])
+    return rules.rule_counts(loans.sparkSession.read.schema(written).parquet(path), conditions)
 
 
 def statement_rule_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -112,8 +112,21 @@ def bursts(rows: DataFrame, gap: str = "10 minutes", lateness: str = "1 day") ->
     return found.select(F.col("delivery.start").alias("first_landing"), "last_landing", files.alias("files"), (F.col("rows") - files).alias("records"))
 
 
-def file_delivery_bursts(spark: SparkSession, folder: str, gap: str = "10 minutes", work_dir: str | None = None, ended: bool = True) -> DataFrame:
-    """Groups the CSV files dropped into ``folder`` into deliveries, with files and data records of each."""
+def file_delivery_bursts(
+    spark: SparkSession, folder: str, gap: str = "10 minutes", landings: DataFrame | None = None, work_dir: str | None = None, ended: bool = True
+) -> DataFrame:
+    """Groups the CSV files dropped into ``folder`` into deliveries, with files and data records of each.
+
+    A file lands at its modification time, which stores keep in milliseconds, or
+    at the time that a log of ``landings`` (file_name, logged_at) has for it.
+    """
     reader = spark.readStream.schema(RAW_WITH_OVERFLOW).options(**{**STATEMENT_CSV, "header": "false"}).option("maxFileAge", ANY_AGE)
-    rows = reader.csv(folder).select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("landed_at"))
-    return _run(spark, "deliveries", work_dir, {"files": (rows, "landed_at")}, lambda stream: bursts(stream, gap), DELIVERY_SCHEMA, ended)
+    metadata = [F.col(f"_metadata.{c}").alias(name) for c, name in (("file_path", "file"), ("file_name", "file_name"), ("file_modification_time", "landed_at"))]
+    rows = reader.csv(folder).select(*metadata)
+
+    def found(stream: DataFrame) -> DataFrame:
+        if landings is not None:
+            stream = stream.join(landings, "file_name", "left").withColumn("landed_at", F.coalesce("logged_at", "landed_at"))
+        return bursts(stream, gap)
+
+    return _run(spark, "deliveries", work_dir, {"files": (rows, "landed_at")}, found, DELIVERY_SCHEMA, ended)

@@ -65,6 +65,8 @@ def _norm(v):
         return v
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     return v
 
 

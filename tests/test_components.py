@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from loanlens.llm import components
+from loanlens.operators import components
 
 
 def walked(links):

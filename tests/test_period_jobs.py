@@ -47,8 +47,8 @@ def test_rules_sort_every_row_into_one_table(spark):
     path = scratch.new_folder(spark, "rules-test")
     counts = P.check_rules(loans, {"named": "borrower IS NOT NULL", "due": "due_to_ibrd >= 0"}, path)
     assert sorted(tuple(r) for r in counts.collect()) == [("due", 1, 1, 2), ("named", 3, 1, 0)]
-    assert sorted(r["broken_rules"] for r in spark.read.parquet(f"{path}/quarantine").collect()) == [["due"], ["named"]]
-    assert spark.read.parquet(f"{path}/accepted").count() == 2
+    assert sorted(r["broken_rules"] for r in spark.read.parquet(f"{path}/outcome=quarantine").collect()) == [["due"], ["named"]]
+    assert spark.read.parquet(f"{path}/outcome=accepted").count() == 2
 
 
 def test_loading_a_snapshot_twice_adds_nothing(spark):
