@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from loanlens import schema as S
 from loanlens import scratch
-from loanlens.sources.csv_files import RAW_WITH_OVERFLOW, STATEMENT_CSV
+from loanlens.sources.csv_files import RAW_WITH_OVERFLOW, STATEMENT_CSV, source_file_name
 from loanlens.sources.topics import ANY_AGE
 from loanlens.streaming import runs
 
@@ -121,8 +121,8 @@ def file_delivery_bursts(
     at the time that a log of ``landings`` (file_name, logged_at) has for it.
     """
     reader = spark.readStream.schema(RAW_WITH_OVERFLOW).options(**{**STATEMENT_CSV, "header": "false"}).option("maxFileAge", ANY_AGE)
-    metadata = [F.col(f"_metadata.{c}").alias(name) for c, name in (("file_path", "file"), ("file_name", "file_name"), ("file_modification_time", "landed_at"))]
-    rows = reader.csv(folder).select(*metadata)
+    landed = F.col("_metadata.file_modification_time").alias("landed_at")
+    rows = reader.csv(folder).select(F.col("_metadata.file_path").alias("file"), source_file_name(), landed)
 
     def found(stream: DataFrame) -> DataFrame:
         if landings is not None:
