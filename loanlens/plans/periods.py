@@ -69,19 +69,24 @@ def statement_rule_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return check_rules(read_clean(spark, tables_dir, HISTORY), STATEMENT_RULES, scratch.new_folder(spark, "rule-check"))
 
 
-def extend_ledger(ledger: DataFrame, snapshot: DataFrame, path: str) -> DataFrame:
-    """Writes the ledger and the statements of ``snapshot`` it lacks to ``path``; returns the table.
+def missing_statements(ledger: DataFrame, statements: DataFrame) -> DataFrame:
+    """The cleaned ``statements`` that the ledger lacks, as rows of the ledger.
 
     A statement is known if the ledger has its loan number and period.  New rows
     are numbered on from the ledger's greatest key.
     """
     known = ledger.select(F.col("loan_number").alias("known_loan"), utc_date("end_of_period").alias("known_period")).distinct()
     same = F.col("loan_number").eqNullSafe(F.col("known_loan")) & F.col("end_of_period").eqNullSafe(F.col("known_period"))
-    new = keys.deduplicate(snapshot.join(known, same, "left_anti"))
-    numbered = keys.number_rows(new, ["loan_number", "end_of_period"], min_ranges=snapshot.rdd.getNumPartitions())
+    new = keys.deduplicate(statements.join(known, same, "left_anti"))
+    numbered = keys.number_rows(new, ["loan_number", "end_of_period"], min_ranges=statements.rdd.getNumPartitions())
     last = ledger.agg(F.max("serial_no")).first()[0] or 0
     midnights = {c: F.timestamp_seconds(F.unix_date(c).cast("bigint") * SECONDS_PER_DAY) for c in S.DATE_COLUMNS}
-    added = numbered.withColumns({"serial_no": F.col("serial_no") + last, **midnights})
+    return numbered.withColumns({"serial_no": F.col("serial_no") + last, **midnights})
+
+
+def extend_ledger(ledger: DataFrame, snapshot: DataFrame, path: str) -> DataFrame:
+    """Writes the ledger and the statements of ``snapshot`` it lacks to ``path``; returns the table."""
+    added = missing_statements(ledger, snapshot)
     ledger.select(*added.columns).unionByName(added).write.parquet(path)
     extended = ledger.sparkSession.read.parquet(path)
     keys.assert_key(extended, "serial_no")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loanlens import schema as S
 from loanlens import scratch
 from loanlens.functions.numbers import to_decimal
-from loanlens.operators import asof, estimates, exposure, keys, names, periods, revisions, subtotals
+from loanlens.operators import asof, estimates, exposure, forecast, keys, names, periods, revisions, subtotals
 from loanlens.plans.cleaning_sql import clean_select
 from loanlens.plans.periods import HISTORY, LOAN_TERMS_HISTORY_SQL
 from loanlens.sources.tables import read_clean
@@ -77,6 +77,11 @@ def borrower_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFram
     return names.name_variants(read_clean(spark, tables_dir, HISTORY))
 
 
+def repayment_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each country of the snapshot is expected to repay to the lender in each calendar year."""
+    return forecast.repayments_by_year(keys.latest_row_per_key(read_clean(spark, tables_dir, SNAPSHOT), "loan_number", "end_of_period"))
+
+
 # ---------------------------------------------------------------- SQL statements of the results
 
 _ORDER = ", ".join(f'"{c}" ASC NULLS LAST' for c in S.STATEMENT_COLUMNS)
@@ -139,3 +144,17 @@ SELECT period AS end_of_period, loan_number,
 FROM (
   SELECT period, loan_number, count_if(side = 'old') AS removed_rows, count_if(side = 'new') AS added_rows, [{_DIFFERENT}] AS columns
   FROM rest GROUP BY period, loan_number)"""
+
+REPAYMENT_FORECAST_SQL = f"""WITH latest AS (
+  SELECT * FROM ({clean_select(SNAPSHOT)}) WHERE loan_number IS NOT NULL AND end_of_period IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY loan_number ORDER BY end_of_period DESC, {_ORDER}) = 1),
+owing AS (
+  SELECT country, due_to_ibrd, date_trunc('month', last_repayment_date) AS until,
+    greatest(date_trunc('month', end_of_period) + INTERVAL 1 MONTH, date_trunc('month', first_repayment_date)) AS since
+  FROM latest WHERE last_repayment_date IS NOT NULL AND due_to_ibrd > 0),
+parts AS (
+  SELECT loan, country, year(month) AS year, due_to_ibrd / count(*) OVER (PARTITION BY loan) AS part FROM (
+    SELECT row_number() OVER () AS loan, country, due_to_ibrd,
+      unnest(CASE WHEN since <= until THEN generate_series(since, until, INTERVAL 1 MONTH) ELSE [NULL] END) AS month
+    FROM owing))
+SELECT country, year::INT AS year, count(DISTINCT loan) AS loans, sum(part) AS expected FROM parts GROUP BY country, year"""

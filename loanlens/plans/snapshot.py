@@ -106,18 +106,14 @@ def country_scorecard_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.country_scorecard(_snapshot(spark, tables_dir))
 
 
-def snapshot_report_exports(
-    spark: SparkSession, snapshot_path: str, output_dir: str, overwrite: bool = False
-) -> DataFrame:
-    """The whole reporting job: clean the snapshot once, write the eight reports.
+def write_reports(loans: DataFrame, output_dir: str, mode: str = "errorifexists") -> DataFrame:
+    """Writes the eight reports on cleaned rows to ``output_dir/<report>``, each in its format.
 
-    Each report goes to ``output_dir/<report>`` in its format; an existing
-    folder fails the job unless ``overwrite``.  The cleaned columns that reports
-    use are cached so the source is read once.  Returns one row per report with its format
-    and the number of rows written.
+    The columns that reports use are cached, so ``loans`` is computed once.
+    Returns one row per report with its format and the number of rows written.
     """
-    mode = "overwrite" if overwrite else "errorifexists"
-    loans = clean_statement(spark.read.parquet(snapshot_path)).select(*REPORT_COLUMNS).cache()
+    spark = loans.sparkSession
+    loans = loans.select(*REPORT_COLUMNS).cache()
     try:
         written = []
         for name, build in REPORTS.items():
@@ -137,6 +133,16 @@ def snapshot_report_exports(
         loans.unpersist()
 
 
+def snapshot_report_exports(
+    spark: SparkSession, snapshot_path: str, output_dir: str, overwrite: bool = False
+) -> DataFrame:
+    """The whole reporting job: cleans the snapshot and writes the eight reports, see ``write_reports``.
+
+    An existing report folder fails the job unless ``overwrite``.
+    """
+    return write_reports(clean_statement(spark.read.parquet(snapshot_path)), output_dir, "overwrite" if overwrite else "errorifexists")
+
+
 def snapshot_report_exports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the reporting job on the snapshot table into a fresh output folder."""
     out = scratch.new_folder(spark, "reports")

@@ -8,10 +8,10 @@ from datetime import date, timedelta
 
 import pytest
 
-from loanlens.operators import asof, estimates, names
+from loanlens.operators import asof, estimates, forecast, names
 from loanlens.plans import portfolio as P
 from loanlens.sources.tables import read_clean
-from tests.conftest import assert_same_rows, norm_rows, tables_dir
+from tests.conftest import assert_same_rows, norm_rows, sql_engine, tables_dir
 from tests.test_components import walked
 
 JOBS = ["terms_at_milestones", "peak_borrower_exposure", "portfolio_subtotals", "statement_changes"]
@@ -24,6 +24,23 @@ def test_job_matches_sql(spark, job, scale):
     assert_same_rows(getattr(P, f"{job}_job")(spark, folder), getattr(P, f"{job.upper()}_SQL"), folder)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_repayment_forecast(spark, scale):
+    want = {(c, y): (n, x) for c, y, n, x in sql_engine(tables_dir(scale)).execute(P.REPAYMENT_FORECAST_SQL).fetchall()}
+    got = {(r["country"], r["year"]): (r["loans"], r["expected"]) for r in P.repayment_forecast_job(spark, tables_dir(scale)).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k][0] == n and got[k][1] == pytest.approx(x, rel=1e-9) for k, (n, x) in want.items())
+
+
+def test_repayments_spread_over_months_and_overdue_ones(spark):
+    # Made-up loans: 14 months left, first repayment later than the next month, and none left.
+    rows = [("A", 140.0, date(2020, 10, 31), None, date(2021, 12, 1)), ("A", 6.0, date(2020, 10, 31), date(2021, 1, 15), date(2021, 6, 30))]
+    rows += [("A", 7.0, date(2020, 10, 31), None, date(2020, 10, 31)), ("A", 0.0, date(2020, 10, 31), None, date(2022, 1, 1)), (None, 5.0, date(2020, 10, 31), None, None)]
+    loans = spark.createDataFrame(rows, "country string, due_to_ibrd double, end_of_period date, first_repayment_date date, last_repayment_date date")
+    got = {tuple(r) for r in forecast.repayments_by_year(loans).collect()}
+    assert got == {("A", 2020, 1, 20.0), ("A", 2021, 2, 126.0), ("A", None, 1, 7.0)}
+
+
 def test_last_row_before_with_one_frequent_key(spark):
     draw, start = random.Random(1), date(2020, 1, 1)
     known = {(draw.choice("aaaaab"), start + timedelta(days=draw.randrange(3000))): n for n in range(600)}
