@@ -21,8 +21,12 @@ from loanlens.llm import words
 
 UNDETERMINED = "und"
 
-# Words are scored in stretches of at most this many letters, word start included.
-STRETCH = 24
+# Words of at most this many letters, word start included, are scored together with those as long.
+SHORT = 24
+
+# Longer words are scored so many at a time, and their pieces looked up for so many letters at a time.
+LONG_WORDS = 1000
+LONG_LETTERS = 256
 
 # Words whose scores a task remembers at a time.
 MOST_WORDS = 300_000
@@ -127,23 +131,67 @@ def train(
         hashes[ids] = _hash_codes(_codes([pieces[i] for i in ids], length))
     order = np.flatnonzero(usable)[np.argsort(hashes[usable])]
     priors = np.log(np.array([sizes[k] for k in languages], dtype=float) / max(1, sum(sizes.values())))
-    return PieceModel(languages, priors, hashes[order], probabilities[order], min(STRETCH, max(by_length, default=1)))
+    return PieceModel(languages, priors, hashes[order], probabilities[order], max(by_length, default=1))
+
+
+def _find_pieces(model: PieceModel, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each hash, where the model's pieces would hold it, and whether they do."""
+    at = np.minimum(np.searchsorted(model.piece_hashes, hashes), len(model.piece_hashes) - 1)
+    return at, model.piece_hashes[at] == hashes
+
+
+def _long_scores(model: PieceModel, texts: list[str]) -> np.ndarray:
+    """Log probabilities of words of any length, the longest word first.
+
+    Only the forward values that a piece can still reach are kept, divided by the
+    latest one now and then, so that they don't vanish.
+    """
+    longest = model.longest
+    lengths = np.array([len(t) for t in texts])
+    padded = ["\0" * (longest - 1) + t for t in texts]
+    no_piece = len(model.probabilities)
+    probabilities = np.vstack([model.probabilities, np.zeros(len(model.languages))])
+    # recent[-k]: probability of all letters but the last k - 1, over all their segmentations.
+    recent = np.zeros((longest, len(texts), len(model.languages)))
+    recent[-1] = 1
+    logs = np.zeros(recent.shape[1:])
+    for first in range(0, int(lengths[0]), LONG_LETTERS):
+        width = longest - 1 + min(LONG_LETTERS, int(lengths[0]) - first)
+        going = int((lengths > first).sum())
+        codes = _codes([t[first : first + width].ljust(width, "\0") for t in padded[:going]], width)
+        # pieces[-k]: for every letter of the block, the piece of k letters that ends there.
+        pieces = np.full((longest, going, width - longest + 1), no_piece, dtype=np.int32)
+        totals = np.zeros((going, width), dtype=np.uint64)
+        for k in range(1, longest + 1):
+            totals = _append_letter(totals[:, : width - k + 1], codes[:, k - 1 :])
+            at, hit = _find_pieces(model, words.mix(totals[:, longest - k :]))
+            pieces[-k][hit] = at[hit]
+        for letter in range(pieces.shape[2]):
+            n = int((lengths > first + letter).sum())
+            total = recent[-1, :n] * model.unknown + (recent[:, :n] * probabilities[pieces[:, :n, letter]]).sum(axis=0)
+            recent[:-1, :n] = recent[1:, :n]
+            recent[-1, :n] = total
+            if letter % 8 == 7:
+                logs[:n] += np.log(total)
+                recent[:, :n] /= total
+    return logs + np.log(recent[-1])
 
 
 def word_scores(model: PieceModel, texts: list[str]) -> np.ndarray:
     """Log probability of every word in every language; words without letters score 0."""
     out = np.zeros((len(texts), len(model.languages)))
     groups: dict[int, tuple[list[int], list[str]]] = {}
+    long = []
     for i, word in enumerate(texts):
         letters = _letters(word)
-        if letters:
-            letters = _WORD_START + letters
-            for at in range(0, len(letters), STRETCH):
-                rows, stretches = groups.setdefault(min(STRETCH, len(letters) - at), ([], []))
-                rows.append(i)
-                stretches.append(letters[at : at + STRETCH])
-    for length, (rows, stretches) in groups.items():
-        codes = _codes(stretches, length)
+        if len(letters) >= SHORT:
+            long.append((i, _WORD_START + letters))
+        elif letters:
+            rows, same = groups.setdefault(len(letters) + 1, ([], []))
+            rows.append(i)
+            same.append(_WORD_START + letters)
+    for length, (rows, same) in groups.items():
+        codes = _codes(same, length)
         # forward[k]: probability of the first k letters over all their segmentations.
         forward = [np.ones((len(rows), len(model.languages)))]
         # pieces[k]: the letters from k up to the current end, not yet mixed into a hash.
@@ -152,12 +200,15 @@ def word_scores(model: PieceModel, texts: list[str]) -> np.ndarray:
             total = forward[end - 1] * model.unknown
             for start in range(max(0, end - model.longest), end):
                 pieces[start] = _append_letter(pieces[start], codes[:, end - 1])
-                hashes = words.mix(pieces[start])
-                at = np.minimum(np.searchsorted(model.piece_hashes, hashes), len(model.piece_hashes) - 1)
-                hit = np.flatnonzero(model.piece_hashes[at] == hashes)
+                at, found = _find_pieces(model, words.mix(pieces[start]))
+                hit = np.flatnonzero(found)
                 total[hit] += forward[start][hit] * model.probabilities[at[hit]]
             forward.append(total)
-        np.add.at(out, rows, np.log(forward[length]))
+        out[rows] = np.log(forward[length])
+    long.sort(key=lambda x: -len(x[1]))
+    for k in range(0, len(long), LONG_WORDS):
+        rows, same = zip(*long[k : k + LONG_WORDS], strict=True)
+        out[list(rows)] = _long_scores(model, list(same))
     return out
 
 
