@@ -26,6 +26,9 @@ from loanlens.llm.text_columns import WORD
 COVER_PERIOD = 7
 COVER = (0, 1, 3)
 
+# A place in a text with the text's hash above it, so that texts under one id keep theirs apart.
+_PLACE_BITS = 32
+
 # Runs only point at passages to compare, so 48 bits of their hashes are enough.
 _RUN_SHIFT = np.uint64(16)
 
@@ -74,7 +77,10 @@ def shared_runs(texts: DataFrame, width: int) -> DataFrame:
 
 
 def repeated_windows(texts: DataFrame, runs: DataFrame, window: int, width: int) -> DataFrame:
-    """Windows that also stand in a document with a smaller id: doc_id and two lists of places where they start."""
+    """Windows that also stand in a document with a smaller id: doc_id and two lists of where they start.
+
+    Each entry is a place in the text below the text's ``version``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches, "text"):
@@ -97,7 +103,7 @@ def repeated_windows(texts: DataFrame, runs: DataFrame, window: int, width: int)
                 continue
             hashes = words.window_hashes(tokens, window)[starts].view(np.int64)
             ids = np.asarray(batch["doc_id"], dtype=np.int64)[row_of[starts]]
-            places = starts - offsets[:-1][row_of[starts]]
+            places = starts - offsets[:-1][row_of[starts]] + (np.asarray(batch["version"])[row_of[starts]] << _PLACE_BITS)
             known = ids != words.first_holders(ids, hashes)
             yield words.with_known(
                 hashes[~known], pa.array(ids[~known]), *words.grouped(ids[known], places[known]), names=["key", "doc_id", "place", "known"], place=places[~known]
@@ -106,7 +112,7 @@ def repeated_windows(texts: DataFrame, runs: DataFrame, window: int, width: int)
     found = texts.join(runs, "doc_id", "left").mapInArrow(run, "key bigint, doc_id bigint, place bigint, known array<bigint>")
     earlier = F.min("doc_id").over(Window.partitionBy("key")) < F.col("doc_id")
     return (
-        found.select("doc_id", F.col("place").cast("int").alias("place"), "known", earlier.alias("earlier"))
+        found.select("doc_id", "place", "known", earlier.alias("earlier"))
         .where("earlier OR known IS NOT NULL")
         .groupBy("doc_id")
         .agg(F.collect_list(F.when(F.col("known").isNull(), F.col("place"))).alias("places"), F.flatten(F.collect_list("known")).alias("known"))
@@ -120,13 +126,14 @@ def without_repeats(docs: DataFrame, window: int = 13, doc_id: str = "doc_id", t
     doc_id, n_words, n_removed and text, the kept words joined by single spaces.
     NULL, empty and short texts lose nothing; neither do rows with a NULL id,
     which also make no other row lose words; rows that repeat an id do not repeat
-    one another.
+    one another, and each loses what its own text repeats from smaller ids.
     """
     width = window - COVER_PERIOD + 1
     if width < 3:
         raise ValueError("windows need at least 9 words")
     scratch.checkpoint_root(docs.sparkSession)
-    texts = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("string").alias("text"))
+    narrow = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("string").alias("text"))
+    texts = narrow.select("*", F.hash("text").cast("bigint").alias("version"))
     known = texts.where("doc_id IS NOT NULL")
     places = repeated_windows(texts, shared_runs(known, width), window, width)
     word = re.compile(WORD)
@@ -134,12 +141,14 @@ def without_repeats(docs: DataFrame, window: int = 13, doc_id: str = "doc_id", t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches, "text"):
             sizes, removed, kept = [], [], []
-            for value, places, known in zip(batch["text"].to_pylist(), batch["places"], batch["known"], strict=True):
+            columns = (batch["text"].to_pylist(), batch["version"].to_pylist(), batch["places"], batch["known"])
+            for value, version, places, known in zip(*columns, strict=True):
                 found = word.findall(value or "")
                 sizes.append(len(found))
                 if places.is_valid:
                     keep = np.ones(len(found), dtype=bool)
                     starts = np.concatenate([np.asarray(places.values), np.asarray(known.values)]).astype(np.int64)
+                    starts = starts[starts >> _PLACE_BITS == version] & ((1 << _PLACE_BITS) - 1)
                     for k in range(window):
                         keep[starts + k] = False
                     found = [w for w, k in zip(found, keep.tolist(), strict=True) if k]

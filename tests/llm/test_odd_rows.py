@@ -59,6 +59,17 @@ def test_repeated_and_missing_ids(spark):
     assert packing.packed_tokens(docs).select(F.explode("doc_ids")).count() == 6
 
 
+def test_different_texts_under_one_id(spark):
+    pick = random.Random(5)
+    a, b, c = (prose(pick, n) for n in (40, 20, 30))
+    # Made-up texts: id 5 has a short text of its own and two that quote id 1 at different places, id 6 quotes one of them.
+    rows = [(1, a), (5, b), (5, f"{c} {a}"), (5, f"{a} x"), (6, f"y {c}")]
+    for parts in (1, 5):
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+        kept = {(r["doc_id"], r["n_removed"], r["text"]) for r in repeated_passages.without_repeats(docs).collect()}
+        assert kept == {(1, 0, a), (5, 0, b), (5, 40, c), (5, 40, "x"), (6, 30, "y")}
+
+
 def test_sources_without_weight_give_nothing(spark):
     docs = spark.createDataFrame([(i, "a", i % 3) for i in range(30)], "doc_id long, text string, source long")
     weights = spark.createDataFrame([(0, 1.0), (1, None)], "source long, weight double")
