@@ -17,18 +17,31 @@ class Rule(NamedTuple):
     certainty: float
 
 
-# Sentences that stand in the text of a licence itself.
+# The copyright lines before a licence's text, which often reserve all rights although the licence then grants them.
+NOTICE = r"(?:copyright(?: \S+){0,60} all rights reserved(?: \S+){0,30} )?"
+
+_REDISTRIBUTION = r"redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"
+_NO_ENDORSEMENT = r"endorse or promote products derived from this software without(?: specific)? prior written permission"
+
+# Sentences that stand in the text of a licence itself.  Those that go on over several clauses
+# contain what would tell of another licence.
 SENTENCES = [
-    ("mit", "free of charge", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("bsd-4-clause", "advertising materials", NOTICE + _REDISTRIBUTION + r"(?: \S+){0,120} all advertising materials mentioning(?: \S+){0,120} " + _NO_ENDORSEMENT),
+    ("bsd-3-clause", "endorse or promote", NOTICE + _REDISTRIBUTION + r"(?: \S+){0,150} " + _NO_ENDORSEMENT),
+    ("gpl", "instead of this license", r"use the gnu (?:lesser|library) general public license instead of this license"),
+    ("gpl-2", "general public license instead", r"is covered by the gnu (?:lesser|library) general public license instead"),
+    ("gpl-3", "use with the gnu affero", r"use with the gnu affero general public license notwithstanding any other provision of this license(?: \S+){0,100} requirements of the gnu affero general public license section 13"),
+    ("mit", "free of charge", NOTICE + r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     ("mit", "merge publish", r"to use copy modify merge publish distribute sublicense and or sell copies of the software"),
-    ("mit-0", "free of charge", r"permission is hereby granted free of charge to any person obtaining a copy of this software(?: \S+){0,80} sell copies of the software and to permit persons to whom the software is furnished to do so the software is provided"),
-    ("isc", "purpose with or without fee", r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted provided"),
-    ("0bsd", "purpose with or without fee", r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted the software"),
+    ("mit-0", "free of charge", NOTICE + r"permission is hereby granted free of charge to any person obtaining a copy of this software(?: \S+){0,80} sell copies of the software and to permit persons to whom the software is furnished to do so the software is provided"),
+    ("isc", "purpose with or without fee", NOTICE + r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted provided"),
+    ("0bsd", "purpose with or without fee", NOTICE + r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted the software"),
+    ("apache", "apache license", NOTICE + r"licensed under the apache license"),
     ("apache", "apache org licenses", r"you may obtain a copy of the license at (?:https? )?(?:www )?apache org licenses license 2 0"),
     ("apache", "except in compliance", r"you may not use this file except in compliance with the license"),
     ("apache", "perpetual worldwide", r"each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
     ("bsd-3-clause", "endorse or promote", r"neither the names? of(?: \S+){1,30} may be used to endorse or promote products derived from this software without specific prior written permission"),
-    ("bsd-2-clause", "redistribution and use", r"redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("bsd-2-clause", "redistribution and use", NOTICE + _REDISTRIBUTION),
     ("bsd-4-clause", "advertising materials", r"all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
     ("gpl", "free software you can", r"is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
     ("gpl-3", "free copyleft license", r"the gnu general public license is a free copyleft license for software and other kinds of works"),

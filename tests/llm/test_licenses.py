@@ -57,3 +57,39 @@ def test_signatures_with_gaps_late_in_a_document(spark):
     found = licenses.license_statements(docs, {}).selectExpr("doc_id", "n_words > 99999 AS late", "statements.label AS labels").collect()
     expected = ["bsd-3-clause", "bsd-3-clause", "bsd-3-clause", "mit-0", "artistic"]
     assert len(found) == 10 and all(expected[r["doc_id"]] in r["labels"] for r in found), found
+
+
+def test_licence_texts_give_no_label_of_another_licence(spark):
+    held = "Copyright (c) 1998, 2003 The Example Authors, Inc. All rights reserved.\n\n"
+    redistribution = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+        " 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."
+        " 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the"
+        " documentation and/or other materials provided with the distribution."
+    )
+    advertising = " 3. All advertising materials mentioning features or use of this software must display the following acknowledgement: This product includes software developed by the Example Authors."
+    endorse = " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software"
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice appear in all copies."
+    texts = {
+        "bsd-2-clause": redistribution,
+        "bsd-3-clause": redistribution + endorse,
+        "bsd-4-clause": redistribution + advertising + endorse,
+        "mit": mit,
+        "isc": isc,
+        "apache": "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
+        "proprietary": "Do not copy.",
+    }
+    # Each text alone, after copyright lines, and late in a document.
+    rows = [(label, before + text) for label, text in texts.items() for before in (held, held + "Portions " + held, "word " * 20_000 + held)]
+    found = licenses.license_statements(spark.createDataFrame(rows, "doc_id string, text string"), {}).collect()
+    labels = {(r["doc_id"], tuple(sorted({s["label"] for s in r["statements"]} - {"apache-2"}))) for r in found}
+    assert labels == {(label, (label,)) for label in texts}
+    gpl = "If this is what you want to do, use the GNU Lesser General Public License instead of this License."
+    affero = (
+        "13. Use with the GNU Affero General Public License. Notwithstanding any other provision of this License, you have permission to link or combine any covered"
+        " work with a work licensed under version 3 of the GNU Affero General Public License into a single combined work, and to convey the resulting work. The special"
+        " requirements of the GNU Affero General Public License, section 13, will apply to the combination as such."
+    )
+    found = licenses.license_statements(spark.createDataFrame([("gpl", gpl), ("gpl-3", affero)], "doc_id string, text string"), {}).collect()
+    assert {(r["doc_id"], *{s["label"] for s in r["statements"]}) for r in found} == {("gpl", "gpl"), ("gpl-3", "gpl-3")}
