@@ -110,6 +110,8 @@ def repeated_windows(texts: DataFrame, runs: DataFrame, window: int, width: int)
             )
 
     found = texts.join(runs, "doc_id", "left").mapInArrow(run, "key bigint, doc_id bigint, place bigint, known array<bigint>")
+    # What changes from row to row stands together and first, which compresses best in the shuffle.
+    found = found.select("key", "place", "doc_id", "known")
     earlier = F.min("doc_id").over(Window.partitionBy("key")) < F.col("doc_id")
     return (
         found.select("doc_id", "place", "known", earlier.alias("earlier"))
