@@ -114,7 +114,7 @@ def repeated_windows(texts: DataFrame, runs: DataFrame, window: int, width: int)
     found = found.select("key", "place", "doc_id", "known")
     earlier = F.min("doc_id").over(Window.partitionBy("key")) < F.col("doc_id")
     return (
-        found.select("doc_id", "place", "known", earlier.alias("earlier"))
+        found.withColumn("earlier", earlier)
         .where("earlier OR known IS NOT NULL")
         .groupBy("doc_id")
         .agg(F.collect_list(F.when(F.col("known").isNull(), F.col("place"))).alias("places"), F.flatten(F.collect_list("known")).alias("known"))
