@@ -153,7 +153,7 @@ def closed_date_partitioned_job(spark: SparkSession, tables_dir: str) -> DataFra
     """The ledger written in year/month/day directories of its closing date, read back."""
     ledger = layouts.with_date_partitions(_ledger(spark, tables_dir), "closed_date_most_recent")
     path = scratch.new_folder(spark, "by-closing-date")
-    layouts.write_partitioned(ledger, path, ["year", "month", "day"], mode="overwrite")
+    layouts.write_partitioned(ledger, path, ["year", "month", "day"], mode="overwrite", together=2)
     return layouts.read_partitioned(spark, path, ledger.schema)
 
 

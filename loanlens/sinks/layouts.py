@@ -35,14 +35,19 @@ def write_partitioned(
     columns: list[str],
     mode: str = "errorifexists",
     replace_present_only: bool = False,
+    together: int | None = None,
 ) -> None:
     """Writes Parquet with one directory level per column in ``columns``.
 
+    Rows that agree in the first ``together`` columns (by default all) are written
+    by one task.  For levels with many small directories, fewer columns save
+    time: a task then makes the upper directories once and they move into place whole.
+
     With ``replace_present_only`` an overwrite replaces only the partitions
     present in ``df`` and leaves the others untouched; otherwise an overwrite
     replaces the whole output.  NULL values get their own directory.
     """
-    writer = _rebalanced(df, columns).write.mode(mode).partitionBy(*columns)
+    writer = _rebalanced(df, columns[:together]).write.mode(mode).partitionBy(*columns)
     if replace_present_only:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     else:

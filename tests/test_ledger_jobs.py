@@ -34,3 +34,11 @@ CASES = [
 def test_job_matches_sql(spark, job, sql, scale):
     folder = tables_dir(scale)
     assert_same_rows(getattr(P, job)(spark, folder), getattr(P, sql), folder)
+
+
+def test_all_closing_dates_of_a_month_are_written_by_one_task(spark):
+    tasks = {}
+    for file in P.closed_date_partitioned_job(spark, tables_dir()).inputFiles():
+        *_, year, month, _, name = file.split("/")
+        tasks.setdefault((year, month), set()).add(name.split("-")[1])
+    assert len(tasks) > 12 and all(len(t) == 1 for t in tasks.values())
