terms_at_milestones: shuffle only the columns that decide a loan's terms

Symptom: finding the terms at approval, signing and closing shuffled 265 MB and read 319 MB for 0.04 GB of history.
Evidence: 187 MB of it was one row per loan and period with all 33 columns, though only five terms are used; each column also travelled in a small struct of its own, and the keys twice.
Fix: rows are compared column by column from the left, so the smallest row up to its last term has the same terms; the columns after it are no longer read for the change history. Picking one row per key now compares one flat struct without the keys, for every query that does so.
Effect: at 1 GB of input CPU 965 -> 646 s, shuffle 3.62 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.49 GB, longest task 38 -> 26 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3972 -> 2395 s, shuffle 22.06 -> 10.01 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 2.93 GB, longest task 74 -> 46 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 902 -> 766 s, shuffle 3.62 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.49 GB, longest task 28 -> 35 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -89,11 +89,8 @@ def assert_key(df: DataFrame, key: str) -> None:
 
 
 def _sort_key(columns: list[str]) -> list[Column]:
-    # NULL after any value: compare (is NULL, value) pairs.
-    return [
-        F.struct(F.col(f"`{c}`").isNull().alias("n"), F.col(f"`{c}`").alias("v")).alias(f"k{i}")
-        for i, c in enumerate(columns)
-    ]
+    # NULL after any value: whether a value is NULL is compared before the value.
+    return [part for i, c in enumerate(columns) for part in (F.col(f"`{c}`").isNull().alias(f"n{i}"), F.col(f"`{c}`").alias(f"v{i}"))]
 
 
 def one_row_per_key(df: DataFrame, keys: list[str], latest: str | None = None, undated: bool = False) -> DataFrame:
@@ -109,8 +106,10 @@ def one_row_per_key(df: DataFrame, keys: list[str], latest: str | None = None, u
     first = [F.coalesce(F.negative(F.unix_date(F.col(latest))), F.lit(2**31 - 1)).alias("p")] if latest else []
     for c in keys + ([latest] if latest and not undated else []):
         df = df.where(F.col(c).isNotNull())
-    best = df.groupBy(*keys).agg(F.min(F.struct(*first, *_sort_key(cols))).alias("best"))
-    return best.select([F.col(f"best.k{i}.v").alias(c) for i, c in enumerate(cols)])
+    # The keys are equal on all rows compared.
+    rest = [c for c in cols if c not in keys]
+    best = df.groupBy(*keys).agg(F.min(F.struct(*first, *_sort_key(rest))).alias("best"))
+    return best.select([F.col(f"`{c}`") if c in keys else F.col(f"best.v{rest.index(c)}").alias(c) for c in cols])
 
 
 def latest_row_per_key(df: DataFrame, key: str, period: str) -> DataFrame:

@@ -47,7 +47,10 @@ def terms_history(loans: DataFrame, terms: list[str] = TERMS) -> DataFrame:
     Months without a statement do not end a run; terms that return later start a new one.
     """
     periods = Window.partitionBy("loan_number").orderBy("end_of_period")
-    rows = keys.one_row_per_key(loans, ["loan_number", "end_of_period"]).select("loan_number", "end_of_period", F.struct(*terms).alias("terms"))
+    # The smallest row is also the smallest up to its last term, so later columns need no reading.
+    last = max(loans.columns.index(c) for c in ["loan_number", "end_of_period", *terms])
+    compared = loans.select(loans.columns[: last + 1])
+    rows = keys.one_row_per_key(compared, ["loan_number", "end_of_period"]).select("loan_number", "end_of_period", F.struct(*terms).alias("terms"))
     changed = ~F.col("terms").eqNullSafe(F.lag("terms").over(periods))
     marked = rows.select("*", changed.cast("int").alias("changed"), F.lead("end_of_period").over(periods).isNull().alias("is_last"))
     runs = marked.withColumn("run", F.sum("changed").over(periods)).groupBy("loan_number", "run").agg(

@@ -8,7 +8,7 @@ import pytest
 
 from loanlens import schema as S
 from loanlens import scratch
-from loanlens.operators import periods
+from loanlens.operators import keys, periods
 from loanlens.plans import periods as P
 from tests.conftest import assert_same_rows, norm_rows, tables_dir
 
@@ -42,6 +42,15 @@ def test_gaps_and_terms_of_one_loan(spark):
     ]
 
 
+def test_terms_come_from_the_smallest_row_of_a_period(spark):
+    # Made-up rows for one period: a value comes before a missing one, and the amount after the terms changes nothing.
+    rows = [{"borrower": "b"}, {"borrower": "b", "loan_status": "x", "loans_held": 2.0}, {"borrower": "b", "loan_status": "x"}, {"loan_status": "a"}]
+    loans = statements(spark, [r | {"loan_number": "L1", "end_of_period": date(2020, 1, 31)} for r in rows])
+    assert [tuple(r) for r in periods.terms_history(loans).select("borrower", "loan_status", "periods").collect()] == [("b", "x", 1)]
+    only_keys = loans.select("loan_number", "end_of_period")
+    assert keys.one_row_per_key(only_keys, only_keys.columns).collect() == [("L1", date(2020, 1, 31))]
+
+
 def test_rules_sort_every_row_into_one_table(spark):
     loans = statements(spark, [{"borrower": "B", "due_to_ibrd": -1.0}, {"due_to_ibrd": 2.0}, {"borrower": "B"}, {"borrower": "B"}])
     path = scratch.new_folder(spark, "rules-test")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from loanlens.operators import reports
+from loanlens.operators import periods, reports, revisions
 from loanlens.plans import ledger
 from loanlens.sources.tables import read_clean
 from tests.conftest import tables_dir
@@ -32,3 +32,9 @@ def test_cleaning_runs_in_whole_stage_codegen(spark):
     plan = plan_of(df)
     assert "isFinalPlan=true" in plan
     assert "*(" in plan and "HashAggregate" in plan
+
+
+def test_terms_history_reads_no_columns_after_its_terms(spark):
+    plan = plan_of(periods.terms_history(read_clean(spark, tables_dir("sf0.01"), "loan_history")))
+    assert "interest_rate" in plan
+    assert "currency_of_commitment" not in plan and "last_disbursement_date" not in plan
